@@ -17,8 +17,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.operators import reports, star
+from spendlake.operators import audit, changes, quality, reports, star
 from spendlake.plans import silver
+from spendlake.sources.snapshots import expense_snapshot_list, newest_expense_rows
 from spendlake.sources.tables import RawTables
 
 # Load time stamped on Silver rows by the named jobs (``data_carga``).
@@ -151,3 +152,97 @@ spend_by_party = _member_report(reports.spend_by_party)
 spend_by_state = _member_report(reports.spend_by_state)
 spend_by_party_month = _member_report(reports.spend_by_party_month)
 spend_by_state_category = _member_report(reports.spend_by_state_category)
+
+
+# --- Audits ---------------------------------------------------------------------------
+
+def latest_roster_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Newest roster snapshot summary: records, distinct ids, repeats, unusable ids."""
+    return audit.latest_roster_snapshot(RawTables(spark, root).roster)
+
+
+def latest_expense_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Per period, the newest listed expense snapshot and its size and completeness."""
+    raw = RawTables(spark, root)
+    return audit.latest_expense_snapshots(raw.manifest, raw.expenses)
+
+
+def snapshot_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Declared against present rows for every expense extraction task."""
+    raw = RawTables(spark, root)
+    return audit.snapshot_reconciliation(raw.manifest, raw.expenses)
+
+
+def restart_pending_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots whose extraction must be redone because a task never finished."""
+    raw = RawTables(spark, root)
+    return audit.restart_pending_snapshots(raw.manifest, raw.expenses)
+
+
+def raw_duplicate_surplus(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated records per period's newest snapshot."""
+    return audit.raw_duplicate_surplus(Lake(spark, root).typed_expenses())
+
+
+def cast_failure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per period and raw field, values present and values the casts reject."""
+    raw = RawTables(spark, root)
+    return audit.cast_failure_profile(newest_expense_rows(raw.expenses, raw.manifest))
+
+
+def expense_key_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Key groups with a null part that collapse several distinct records."""
+    return audit.expense_key_collisions(Lake(spark, root).typed_expenses())
+
+
+def late_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Per period, documents issued before the month they are claimed in."""
+    return audit.late_documents(Lake(spark, root).expenses())
+
+
+def members_without_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """Roster members without any expense row."""
+    lake = Lake(spark, root)
+    return audit.members_without_expenses(lake.members(), lake.fact())
+
+
+def unknown_member_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """Expense totals of member ids missing from the roster."""
+    lake = Lake(spark, root)
+    return audit.unknown_member_expenses(lake.fact(), lake.members())
+
+
+def period_member_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per period: roster members with expenses, unknown members, failed fetches."""
+    lake = Lake(spark, root)
+    return audit.period_member_coverage(lake.members(), lake.expenses(), lake.raw.manifest)
+
+
+def roster_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Joins, departures and party or state changes between roster snapshots."""
+    return changes.roster_changes(RawTables(spark, root).roster, DEFAULT_LOAD_TS)
+
+
+def expense_snapshot_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Keys added, removed or changed between successive snapshots of a period."""
+    raw = RawTables(spark, root)
+    return changes.expense_snapshot_changes(raw.expenses, raw.manifest, DEFAULT_LOAD_TS)
+
+
+# --- Quality ------------------------------------------------------------------------------
+
+def quality_report_members(spark: SparkSession, root: str) -> DataFrame:
+    """The member rule suite over Silver members."""
+    return quality.member_report(Lake(spark, root).members())
+
+
+def quality_report_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """The expense rule suite per period over Silver expenses."""
+    lake = Lake(spark, root)
+    listed = expense_snapshot_list(lake.raw.manifest).select("ano_ref", "mes_ref").distinct()
+    return quality.expense_report(lake.expenses(), quality.requested_periods(listed, None, spark))
+
+
+def quarantine_expense_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Silver expense rows breaking a row-level error rule, with their reasons."""
+    return quality.quarantine_expense_rows(Lake(spark, root).expenses())

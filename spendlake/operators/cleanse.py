@@ -52,7 +52,7 @@ def typed_members(roster_rows: DataFrame, load_ts: datetime) -> DataFrame:
     return roster_rows.select(*conform(roster_rows, MEMBER_RENAMES, MEMBER_TYPES, ["arrival"]), load_stamp(load_ts))
 
 
-def typed_expenses(expense_rows: DataFrame, load_ts: datetime) -> DataFrame:
+def typed_expenses(expense_rows: DataFrame, load_ts: datetime, keep: list[str] | None = None) -> DataFrame:
     """Expense records renamed and cast to the Silver expense schema.
 
     Keeps ``arrival`` for deduplication and stamps the reference period the
@@ -60,7 +60,7 @@ def typed_expenses(expense_rows: DataFrame, load_ts: datetime) -> DataFrame:
     ``ano_referencia``/``mes_referencia``; the record's own ``ano``/``mes``
     keep their values.
     """
-    cols = conform(expense_rows, EXPENSE_RENAMES, EXPENSE_TYPES, ["arrival"])
+    cols = conform(expense_rows, EXPENSE_RENAMES, EXPENSE_TYPES, keep or ["arrival"])
     cols += [
         F.col("ano_ref").cast("bigint").alias("ano_referencia"),
         F.col("mes_ref").cast("bigint").alias("mes_referencia"),
