@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.operators import audit, changes, quality, reports, star
 from spendlake.plans import silver
+from spendlake.sources import responses
 from spendlake.sources.snapshots import expense_snapshot_list, newest_expense_rows
 from spendlake.sources.tables import RawTables
 
@@ -246,3 +247,30 @@ def quality_report_expenses(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_expense_rows(spark: SparkSession, root: str) -> DataFrame:
     """Silver expense rows breaking a row-level error rule, with their reasons."""
     return quality.quarantine_expense_rows(Lake(spark, root).expenses())
+
+
+# --- Extraction from captured API responses ---------------------------------------------
+
+def extract_expense_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Expense records of every request that did not fail, stamped with the member id."""
+    return responses.extract_expense_responses(RawTables(spark, root).responses)
+
+
+def extract_roster_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Roster records in source order; fails if a roster page failed every attempt."""
+    return responses.extract_roster_responses(RawTables(spark, root).responses)
+
+
+def failed_member_fetches(spark: SparkSession, root: str) -> DataFrame:
+    """Expense requests that failed after all retries, to fetch again."""
+    return responses.failed_requests(RawTables(spark, root).responses)
+
+
+def page_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per requested page: attempts, statuses, success, retries and wait."""
+    return responses.page_retry_outcomes(RawTables(spark, root).responses)
+
+
+def request_pagination_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per request: pages read, records kept, short pages and outcome."""
+    return responses.request_pagination_audit(RawTables(spark, root).responses)
