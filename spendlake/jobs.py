@@ -274,3 +274,88 @@ def page_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def request_pagination_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per request: pages read, records kept, short pages and outcome."""
     return responses.request_pagination_audit(RawTables(spark, root).responses)
+
+
+# --- Bronze --------------------------------------------------------------------------------
+
+def bronze_json_array_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Write every expense snapshot as a Bronze JSON array and read the files back."""
+    from spendlake.schemas import EXPENSE_RAW_FIELDS
+    from spendlake.session import run_folder
+    from spendlake.sources import bronze
+
+    target = run_folder(spark, "bronze-arrays")
+    bronze.write_json_array_snapshots(RawTables(spark, root).expenses, target, EXPENSE_RAW_FIELDS)
+    return bronze.read_json_array_snapshots(spark, target, EXPENSE_RAW_FIELDS)
+
+
+# --- Catalog --------------------------------------------------------------------------------
+
+GOLD_DATABASE = "spendlake_gold"
+STAGING_DATABASE = "spendlake_staging"
+
+
+def staging_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load Silver members and expenses into the staging tables, replacing their rows."""
+    from spendlake.sources import catalog
+
+    lake = Lake(spark, root)
+    return catalog.load_staging(lake.members(), lake.expenses(), STAGING_DATABASE)
+
+
+def gold_star_build(spark: SparkSession, root: str) -> DataFrame:
+    """Materialise the five Gold tables from Silver, replacing their contents."""
+    from spendlake.sources import catalog
+
+    lake = Lake(spark, root)
+    return catalog.build_gold(lake.members(), lake.expenses(), GOLD_DATABASE)
+
+
+def gold_views_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild Gold from the raw tables and publish the seven views over it."""
+    from spendlake.sources import catalog
+
+    gold_star_build(spark, root)
+    return catalog.publish_views(spark, GOLD_DATABASE)
+
+
+# --- Members and suppliers -------------------------------------------------------------
+
+def first_members(roster_raw: DataFrame, load_ts: datetime, n: int = 5) -> DataFrame:
+    """The first ``n`` cleaned roster members in roster order (0 means all)."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from spendlake.operators.dedup import keep_first
+    from spendlake.operators.sequence import number_rows
+
+    typed = silver.typed_member_records(roster_raw, load_ts)
+    kept = keep_first(typed, ["id_deputado"]).where(F.col("id_deputado").isNotNull())
+    kept = kept.select("arrival", "id_deputado", "nome_deputado")
+    if n and n > 0:
+        top = kept.orderBy("arrival").limit(n)
+        numbered = top.withColumn("position", F.row_number().over(Window.orderBy("arrival")))
+    else:
+        numbered = number_rows(kept, "arrival")
+    return numbered.select(F.col("position").cast("int").alias("position"), "id_deputado", "nome_deputado")
+
+
+def first_n_members(spark: SparkSession, root: str) -> DataFrame:
+    """The first five cleaned roster members: the list an extraction run fans out over."""
+    return first_members(RawTables(spark, root).roster, DEFAULT_LOAD_TS, 5)
+
+
+def supplier_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Tax ids linked through shared supplier names, grouped into connected components."""
+    from spendlake.operators.graph import supplier_identity_groups as groups
+
+    return groups(Lake(spark, root).fact())
+
+
+# Reference SQL (DuckDB dialect) for ``first_n_members``, over the tables of ``plans.silver``.
+FIRST_N_MEMBERS_SQL = """SELECT CAST(row_number() OVER (ORDER BY arrival) AS INTEGER) AS position,
+  id_deputado, nome_deputado
+FROM (SELECT * FROM typed_member_records
+      QUALIFY row_number() OVER (PARTITION BY id_deputado ORDER BY arrival) = 1)
+WHERE id_deputado IS NOT NULL
+ORDER BY arrival LIMIT 5"""

@@ -32,6 +32,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="spendlake-warehouse-"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
