@@ -359,3 +359,28 @@ FROM (SELECT * FROM typed_member_records
       QUALIFY row_number() OVER (PARTITION BY id_deputado ORDER BY arrival) = 1)
 WHERE id_deputado IS NOT NULL
 ORDER BY arrival LIMIT 5"""
+
+
+# --- End-to-end refresh ------------------------------------------------------------------
+
+REFRESH_DATABASE = "spendlake_refresh"
+
+
+def refresh_config(spark: SparkSession, lake_root: str | None = None) -> "Refresh":
+    from spendlake.plans.refresh import Refresh
+    from spendlake.session import run_folder
+
+    return Refresh(
+        lake_root=lake_root or run_folder(spark, "refresh"),
+        database=REFRESH_DATABASE,
+        staging_database=f"{REFRESH_DATABASE}_staging",
+        load_ts=DEFAULT_LOAD_TS,
+    )
+
+
+def period_refresh_end_to_end(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh every manifest period end to end in a fresh lake and report each period."""
+    from spendlake.plans.refresh import refresh_periods
+
+    raw = RawTables(spark, root)
+    return refresh_periods(spark, refresh_config(spark), raw.roster, raw.expenses, raw.manifest)
