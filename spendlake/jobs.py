@@ -384,3 +384,44 @@ def period_refresh_end_to_end(spark: SparkSession, root: str) -> DataFrame:
 
     raw = RawTables(spark, root)
     return refresh_periods(spark, refresh_config(spark), raw.roster, raw.expenses, raw.manifest)
+
+
+# --- Streams ------------------------------------------------------------------------------
+
+def _drain_upsert(spark: SparkSession, root: str):
+    from spendlake.session import run_folder
+    from spendlake.streaming.upsert import ExpenseUpsert, run_upsert, stream_table
+
+    raw = RawTables(spark, root)
+    folder = run_folder(spark, "stream-upsert")
+    state = ExpenseUpsert(f"{folder}/state", DEFAULT_LOAD_TS)
+    expenses = stream_table(spark, root, "expense_raw", raw.expenses.schema)
+    manifest = stream_table(spark, root, "snapshot_manifest", raw.manifest.schema)
+    run_upsert(expenses, manifest, state, f"{folder}/checkpoint").awaitTermination()
+    return state
+
+
+def stream_expense_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Silver expenses kept current from streams of expense records and manifest rows."""
+    from spendlake.schemas import SILVER_EXPENSE_COLUMNS
+
+    return _drain_upsert(spark, root).silver(spark).select(*SILVER_EXPENSE_COLUMNS)
+
+
+def stream_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly trend kept current while expense snapshots stream in."""
+    return _drain_upsert(spark, root).monthly_trend(spark)
+
+
+def stream_response_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Expense records emitted per request once it ends, from a stream of API attempts."""
+    from spendlake.session import run_folder
+    from spendlake.sources.responses import EXPENSE_RECORD_COLUMNS
+    from spendlake.streaming.responses import ResponseExtraction, run_extraction
+    from spendlake.streaming.upsert import stream_table
+
+    folder = run_folder(spark, "stream-responses")
+    state = ResponseExtraction(f"{folder}/state")
+    attempts = stream_table(spark, root, "api_responses", RawTables(spark, root).responses.schema)
+    run_extraction(attempts, state, f"{folder}/checkpoint").awaitTermination()
+    return state.records(spark).select(*EXPENSE_RECORD_COLUMNS)
