@@ -425,3 +425,21 @@ def stream_response_extract(spark: SparkSession, root: str) -> DataFrame:
     attempts = stream_table(spark, root, "api_responses", RawTables(spark, root).responses.schema)
     run_extraction(attempts, state, f"{folder}/checkpoint").awaitTermination()
     return state.records(spark).select(*EXPENSE_RECORD_COLUMNS)
+
+
+def publish_layers(spark: SparkSession, root: str) -> DataFrame:
+    """Build Bronze and Silver from the raw tables and copy both layers to an object-store folder."""
+    from spendlake.schemas import EXPENSE_RAW_FIELDS
+    from spendlake.session import run_folder
+    from spendlake.sources import bronze, lake
+    from spendlake.sources.publish import publish_layers as publish
+
+    raw = RawTables(spark, root)
+    folder = run_folder(spark, "publish")
+    bronze.write_json_array_snapshots(raw.expenses, f"{folder}/bronze/despesas", EXPENSE_RAW_FIELDS)
+    bronze.write_records(raw.roster, f"{folder}/bronze/deputados", ["dt_carga"])
+    lake_ = Lake(spark, root)
+    lake.write_silver_members(lake_.members(), f"{folder}/silver/deputados")
+    lake.write_silver_expenses(lake_.expenses(), f"{folder}/silver/despesas")
+    layers = {"bronze": f"{folder}/bronze", "silver": f"{folder}/silver"}
+    return publish(spark, layers, f"{folder}/object-store")

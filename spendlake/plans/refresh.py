@@ -188,7 +188,7 @@ def run_bronze(
     )
     snapshot_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "ano_ref", "mes_ref"
-    ).parquet(cfg.path("bronze", "_manifest"))
+    ).parquet(cfg.path("bronze", "manifest"))
 
 
 def bronze_tables(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -197,7 +197,7 @@ def bronze_tables(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFra
 
     roster = read_records(spark, cfg.path("bronze", "deputados"), _ROSTER_BRONZE_SCHEMA)
     expenses = read_records(spark, cfg.path("bronze", "despesas"), _EXPENSE_BRONZE_SCHEMA)
-    manifest = spark.read.parquet(cfg.path("bronze", "_manifest"))
+    manifest = spark.read.parquet(cfg.path("bronze", "manifest"))
     return roster, expenses, manifest
 
 
