@@ -210,7 +210,9 @@ def run_silver(spark: SparkSession, cfg: Refresh) -> None:
     members = silver.silver_members(roster, cfg.load_ts)
     member_report = quality.member_report(members).withColumn("table", F.lit("deputados"))
     candidate = silver.silver_expenses(expenses, manifest, cfg.load_ts, periods)
-    candidate.write.mode("overwrite").partitionBy(*PERIOD).parquet(cfg.path("_work", "candidate"))
+    lake.clustered(candidate, PERIOD).write.mode("overwrite").partitionBy(*PERIOD).parquet(
+        cfg.path("_work", "candidate")
+    )
     candidate = spark.read.parquet(cfg.path("_work", "candidate"))
     listed = manifest.where(F.col("entity") == EXPENSES_ENTITY).select("ano_ref", "mes_ref").distinct()
     report = quality.expense_report(candidate, quality.requested_periods(listed, periods, spark))

@@ -105,7 +105,10 @@ def read_json_array_snapshots(
 
 def write_records(records: DataFrame, root: str, partition_columns: list[str]) -> None:
     """Append-or-replace raw records as JSON Lines, replacing only the partitions present."""
-    _dynamic_overwrite(records.write.partitionBy(*partition_columns).option("ignoreNullFields", "false")).json(root)
+    from spendlake.sources.lake import clustered
+
+    out = clustered(records, partition_columns).write.partitionBy(*partition_columns)
+    _dynamic_overwrite(out.option("ignoreNullFields", "false")).json(root)
 
 
 def read_records(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

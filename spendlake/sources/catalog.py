@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.operators import star
+from spendlake.sources.lake import clustered
 from spendlake.schemas import GOLD_TABLES, GOLD_VIEWS, PERIOD
 
 STAGING_MEMBERS = "deputados"
@@ -42,6 +43,8 @@ def _table_has_rows(spark: SparkSession, name: str) -> bool:
 
 
 def _save(df: DataFrame, name: str, mode: str, partition_by: list[str] | None = None) -> None:
+    if partition_by:
+        df = clustered(df, partition_by)
     writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -18,6 +18,17 @@ from spendlake.schemas import PERIOD
 from spendlake.sources.snapshots import Period
 
 
+def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    A ``rebalance`` hint: adaptive execution clusters rows by the columns so
+    each partition directory gets few files, and splits a partition that
+    holds far more rows than the others (a busy period) into several tasks
+    of the advisory size instead of sending it to one task.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def partition_path(root: str, year: int, month: int) -> str:
     return f"{root.rstrip('/')}/ano_referencia={int(year)}/mes_referencia={int(month)}"
 
@@ -30,13 +41,12 @@ def write_silver_members(members: DataFrame, path: str) -> None:
 def write_silver_expenses(expenses: DataFrame, root: str, empty_periods: Iterable[Period] = ()) -> None:
     """Replace the periods present in ``expenses`` and empty ``empty_periods``.
 
-    Rows are repartitioned by period so each period is written by one task
-    set; other periods already stored stay as they were. Each period in
+    Rows are clustered by period (see ``clustered``); other periods already stored stay as they were. Each period in
     ``empty_periods`` (a small list, such as those whose newest snapshot
     holds no rows) is overwritten with an empty partition.
     """
     (
-        expenses.repartition(*PERIOD)
+        clustered(expenses, PERIOD)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PERIOD)

@@ -35,7 +35,7 @@ from spendlake.operators.reports import TOTAL
 from spendlake.plans.silver import dedup_expenses
 from spendlake.schemas import EXPENSE_RAW_FIELDS, PERIOD
 from spendlake.operators.cleanse import typed_expenses
-from spendlake.sources.lake import partition_path
+from spendlake.sources.lake import clustered, partition_path
 from spendlake.sources.snapshots import EXPENSES_ENTITY, period_filter
 
 SNAPSHOT = ["ano_ref", "mes_ref", "dt_carga"]
@@ -77,7 +77,7 @@ class ExpenseUpsert:
         if not touched:
             return
         (
-            rows.withColumn("batch", F.lit(batch_id))
+            clustered(rows.withColumn("batch", F.lit(batch_id)), SNAPSHOT)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*SNAPSHOT, "batch")
@@ -121,7 +121,8 @@ class ExpenseUpsert:
     @staticmethod
     def _replace(df: DataFrame, periods: list, root: str) -> None:
         (
-            df.write.mode("overwrite")
+            clustered(df, PERIOD)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PERIOD)
             .parquet(root)
