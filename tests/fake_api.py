@@ -1,0 +1,39 @@
+"""A made-up paginated API for tests: canned pages, failures and counters, no network.
+
+Members and records here are invented for the tests.
+"""
+
+import json
+from urllib.parse import urlparse
+
+
+def _records(member, n, start=0):
+    return [{"codDocumento": start + i, "valorLiquido": 10.5, "ano": 2026, "mes": 3} for i in range(n)]
+
+
+# Page sizes per member: member 1 has 100, 100, 13 records then an empty page.
+PAGES = {1: [100, 100, 13], 2: [100, 40], 3: [7]}
+# Member 2's second page always fails.
+ALWAYS_FAILING = {(2, 2)}
+
+
+def transport(url, params, timeout):
+    path = urlparse(url).path
+    pagina = int(params["pagina"])
+    if path.endswith("/deputados"):
+        if pagina == 1:
+            roster = [{"id": i, "nome": n} for i, n in ((3, "Ana"), (1, "Bia"), (2, "Caio"))]
+            return 200, json.dumps({"dados": roster})
+        return 200, json.dumps({"dados": []})
+    member = int(path.split("/")[-2])
+    if (member, pagina) in ALWAYS_FAILING:
+        return 503, "<html>unavailable</html>"
+    sizes = PAGES.get(member, [])
+    if pagina > len(sizes):
+        return 200, json.dumps({"dados": [], "links": []})
+    start = sum(sizes[: pagina - 1])
+    return 200, json.dumps({"dados": _records(member, sizes[pagina - 1], start)})
+
+
+def always_down(url, params, timeout):
+    return 503, "<html>unavailable</html>"

@@ -1,0 +1,82 @@
+"""Paging, retries and failure isolation of the REST extraction, with a fake transport."""
+
+import json
+
+import pytest
+
+from spendlake.sources import rest
+
+from . import fake_api
+
+
+class Recorder:
+    """Wraps a transport, counting calls and optionally failing the first ones."""
+
+    def __init__(self, inner, fail_first=0):
+        self.inner = inner
+        self.calls = 0
+        self.fail_first = fail_first
+
+    def __call__(self, url, params, timeout):
+        self.calls += 1
+        if self.calls <= self.fail_first:
+            return 429, "slow down"
+        return self.inner(url, params, timeout)
+
+
+def no_sleep(_):
+    return None
+
+
+def test_pages_until_empty_page_not_short_page():
+    t = Recorder(fake_api.transport)
+    rows = rest.fetch_pages(t, "http://api.test/deputados/1/despesas", {"ano": 2026, "mes": 3}, sleep=no_sleep)
+    assert len(rows) == 213 and t.calls == 4
+    assert [r[:2] for r in rows[:2]] == [(1, 0), (1, 1)] and rows[-1][:2] == (3, 12)
+
+
+def test_page_cap():
+    t = Recorder(fake_api.transport)
+    rows = rest.fetch_pages(t, "http://api.test/deputados/1/despesas", {}, max_pages=2, sleep=no_sleep)
+    assert len(rows) == 200 and t.calls == 2
+
+
+def test_two_failures_then_success():
+    t = Recorder(fake_api.transport, fail_first=2)
+    rows = rest.fetch_pages(t, "http://api.test/deputados/3/despesas", {}, sleep=no_sleep)
+    assert len(rows) == 7 and t.calls == 4
+
+
+def test_three_failures_raise():
+    t = Recorder(fake_api.transport, fail_first=3)
+    with pytest.raises(rest.HttpError):
+        rest.fetch_pages(t, "http://api.test/deputados/3/despesas", {}, sleep=no_sleep)
+    assert t.calls == 3
+
+
+def test_fanout_isolates_a_failing_member(spark):
+    members = spark.createDataFrame([(1,), (2,), (3,)], "id_deputado bigint")
+    keys = rest.member_period_keys(members, [(2026, 3)])
+    out = rest.fetch_member_periods(
+        keys, "http://api.test", fake_api.transport, partitions=3, page_pause=0, retry_pause=0
+    ).collect()
+    records = [r for r in out if r["error"] is None]
+    failures = [r for r in out if r["error"] is not None]
+    assert {r["member_id"] for r in failures} == {2} and len(failures) == 1
+    assert sum(1 for r in records if r["member_id"] == 1) == 213
+    assert sum(1 for r in records if r["member_id"] == 3) == 7
+    assert not [r for r in records if r["member_id"] == 2]
+    assert all(json.loads(r["record"])["idDeputado"] == r["member_id"] for r in records)
+
+
+def test_roster_data_source(spark):
+    roster = rest.read_roster(
+        spark, "http://api.test", transport="tests.fake_api:transport", sleep_seconds=0, retry_pause=0
+    ).collect()
+    assert [json.loads(r["record"])["nome"] for r in sorted(roster, key=lambda r: r["arrival"])] == ["Ana", "Bia", "Caio"]
+    assert [r["arrival"] for r in roster] == sorted(r["arrival"] for r in roster)
+
+
+def test_roster_failure_is_fatal(spark):
+    with pytest.raises(rest.RosterFetchError):
+        rest.read_roster(spark, "http://api.test", transport="tests.fake_api:always_down", retry_pause=0)
