@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.casts import cast_kind, first_of_month, whole_number
 from spendlake.operators.reports import TOTAL, money_sum
 from spendlake.schemas import EXPENSE_KEY, EXPENSE_RENAMES, EXPENSE_TYPES, PERIOD
-from spendlake.sources.snapshots import EXPENSES_ENTITY, newest_roster_rows
+from spendlake.sources.snapshots import EXPENSES_ENTITY, join_null_safe, newest_roster_rows
 
 SNAPSHOT = ["ano_ref", "mes_ref", "dt_carga"]
 
@@ -267,10 +267,11 @@ def period_member_coverage(members: DataFrame, expenses: DataFrame, manifest: Da
         "ano_ref",
         "mes_ref",
     )
-    out = (
-        base.withColumn("roster_members", roster_size)
-        .join(per_period, PERIOD, "left")
-        .join(failed, ["ano_ref", "mes_ref"], "left")
+    out = join_null_safe(
+        base.withColumn("roster_members", roster_size).join(per_period, PERIOD, "left"),
+        failed,
+        ["ano_ref", "mes_ref"],
+        "left",
     )
     with_exp = F.coalesce(F.col("members_with_expenses"), F.lit(0))
     return out.select(
@@ -303,12 +304,13 @@ LATEST_EXPENSE_SNAPSHOTS_SQL = """WITH m AS (SELECT * FROM snapshot_manifest WHE
 newest AS (SELECT ano_ref, mes_ref, max(dt_carga) AS dt_carga, count(DISTINCT dt_carga) AS snapshots
            FROM m GROUP BY ano_ref, mes_ref)
 SELECT n.ano_ref, n.mes_ref, n.dt_carga, n.snapshots,
-  (SELECT count(*) FROM expense_raw e WHERE e.ano_ref = n.ano_ref AND e.mes_ref = n.mes_ref
-     AND e.dt_carga = n.dt_carga) AS rows,
-  (SELECT bool_and(finished_at IS NOT NULL) FROM m WHERE m.ano_ref = n.ano_ref AND m.mes_ref = n.mes_ref
-     AND m.dt_carga = n.dt_carga) AS complete,
-  (SELECT CAST(coalesce(sum(len(failed_members)), 0) AS BIGINT) FROM m WHERE m.ano_ref = n.ano_ref
-     AND m.mes_ref = n.mes_ref AND m.dt_carga = n.dt_carga) AS failed_members
+  (SELECT count(*) FROM expense_raw e WHERE e.ano_ref IS NOT DISTINCT FROM n.ano_ref
+     AND e.mes_ref IS NOT DISTINCT FROM n.mes_ref AND e.dt_carga = n.dt_carga) AS rows,
+  (SELECT bool_and(finished_at IS NOT NULL) FROM m WHERE m.ano_ref IS NOT DISTINCT FROM n.ano_ref
+     AND m.mes_ref IS NOT DISTINCT FROM n.mes_ref AND m.dt_carga = n.dt_carga) AS complete,
+  (SELECT CAST(coalesce(sum(len(failed_members)), 0) AS BIGINT) FROM m
+   WHERE m.ano_ref IS NOT DISTINCT FROM n.ano_ref AND m.mes_ref IS NOT DISTINCT FROM n.mes_ref
+     AND m.dt_carga = n.dt_carga) AS failed_members
 FROM newest n"""
 
 SNAPSHOT_RECONCILIATION_SQL = """WITH p AS (
@@ -380,7 +382,8 @@ periods AS (SELECT DISTINCT ano_ref, mes_ref FROM m),
 newest AS (SELECT ano_ref, mes_ref, max(dt_carga) AS dt FROM m GROUP BY ano_ref, mes_ref),
 failed AS (
   SELECT m.ano_ref, m.mes_ref, count(DISTINCT f.x) AS failed_fetches
-  FROM m JOIN newest n ON m.ano_ref = n.ano_ref AND m.mes_ref = n.mes_ref AND m.dt_carga = n.dt,
+  FROM m JOIN newest n ON m.ano_ref IS NOT DISTINCT FROM n.ano_ref
+    AND m.mes_ref IS NOT DISTINCT FROM n.mes_ref AND m.dt_carga = n.dt,
   unnest(m.failed_members) AS f(x) GROUP BY m.ano_ref, m.mes_ref
 ),
 roster AS (SELECT count(*) AS n FROM silver_members WHERE id_deputado IS NOT NULL),
@@ -401,7 +404,7 @@ SELECT CAST(p.ano_ref AS BIGINT) AS ano_referencia, CAST(p.mes_ref AS BIGINT) AS
   (SELECT n FROM roster) - coalesce(c.with_exp, 0) AS members_without_expenses
 FROM periods p
 LEFT JOIN cov c ON c.ano_referencia = p.ano_ref AND c.mes_referencia = p.mes_ref
-LEFT JOIN failed f ON f.ano_ref = p.ano_ref AND f.mes_ref = p.mes_ref"""
+LEFT JOIN failed f ON f.ano_ref IS NOT DISTINCT FROM p.ano_ref AND f.mes_ref IS NOT DISTINCT FROM p.mes_ref"""
 
 
 def _cast_failure_sql() -> str:

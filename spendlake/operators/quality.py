@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlake.schemas import EXPENSE_KEY, EXPENSE_REQUIRED, MEMBER_REQUIRED, MONEY_COLUMNS, PERIOD
-from spendlake.sources.snapshots import Period
+from spendlake.sources.snapshots import Period, as_period
 
 ERROR = "error"
 WARNING = "warning"
@@ -162,11 +162,10 @@ def requested_periods(manifest_periods: DataFrame, periods: Iterable[Period] | N
     if periods is None:
         return listed
     wanted = spark.createDataFrame(
-        [(int(y), int(m)) for y, m in periods], "ano_referencia bigint, mes_referencia bigint"
-    )
-    return wanted.join(listed, PERIOD, "left").select(
-        *PERIOD, F.coalesce(F.col("listed"), F.lit(False)).alias("listed")
+        [as_period(y, m) for y, m in periods], "ano_referencia bigint, mes_referencia bigint"
     )
+    on = [wanted[c].eqNullSafe(listed[c]) for c in PERIOD]
+    return wanted.join(listed, on, "left").select(*[wanted[c] for c in PERIOD], F.coalesce(F.col("listed"), F.lit(False)).alias("listed"))
 
 
 # --- gate ------------------------------------------------------------------------

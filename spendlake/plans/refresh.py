@@ -46,7 +46,15 @@ from spendlake.operators import quality
 from spendlake.plans import silver
 from spendlake.schemas import EXPENSE_RAW_FIELDS, MEMBER_RAW_FIELDS, PERIOD
 from spendlake.sources import catalog, lake
-from spendlake.sources.snapshots import EXPENSES_ENTITY, Period, newest_expense_rows, period_filter
+from spendlake.sources.snapshots import (
+    EXPENSES_ENTITY,
+    Period,
+    as_period,
+    join_null_safe,
+    newest_expense_rows,
+    period_filter,
+    sort_periods,
+)
 
 STAGES = ("bronze", "silver", "staging", "gold", "views")
 
@@ -91,7 +99,7 @@ class Refresh:
         spec = {
             "database": self.database,
             "load_ts": self.load_ts.isoformat(),
-            "periods": None if self.periods is None else sorted([int(y), int(m)] for y, m in self.periods),
+            "periods": None if self.periods is None else [list(p) for p in sort_periods(as_period(*p) for p in self.periods)],
         }
         return hashlib.sha256(json.dumps(spec, sort_keys=True).encode()).hexdigest()[:16]
 
@@ -126,11 +134,11 @@ def _mark(spark: SparkSession, cfg: Refresh, stage: str) -> None:
 
 def _requested_periods(spark: SparkSession, manifest: DataFrame, periods) -> list[Period]:
     if periods is not None:
-        return [(int(y), int(m)) for y, m in periods]
+        return [as_period(y, m) for y, m in periods]
     rows = (
         manifest.where(F.col("entity") == EXPENSES_ENTITY).select("ano_ref", "mes_ref").distinct().collect()
     )
-    return sorted((int(r[0]), int(r[1])) for r in rows)
+    return sort_periods(as_period(r[0], r[1]) for r in rows)
 
 
 def run_bronze(
@@ -240,7 +248,7 @@ def _passing_periods(spark: SparkSession, cfg: Refresh) -> list[Period]:
     gate = spark.read.parquet(cfg.path("_state", "gate", "despesas"))
     failed = quality.failed_error_rules(gate).select(*PERIOD).distinct()
     ok = gate.select(*PERIOD).distinct().join(failed, PERIOD, "left_anti").collect()
-    return sorted((int(r[0]), int(r[1])) for r in ok)
+    return sort_periods(as_period(r[0], r[1]) for r in ok)
 
 
 def stored_silver(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFrame]:
@@ -263,10 +271,8 @@ def refresh_report(spark: SparkSession, cfg: Refresh) -> DataFrame:
     )
     periods = spark.read.parquet(cfg.path("_state", "periods"))
     base = gate.select(*PERIOD).distinct()
-    out = (
-        base.join(periods, PERIOD, "left")
-        .join(failed, PERIOD, "left")
-        .join(F.broadcast(member_failed), how="left_outer", on=F.lit(True))
+    out = join_null_safe(join_null_safe(base, periods, PERIOD, "left"), failed, PERIOD, "left").join(
+        F.broadcast(member_failed), how="left_outer", on=F.lit(True)
     )
     rules = F.array_sort(
         F.array_distinct(
@@ -328,11 +334,15 @@ def refresh_periods(
 
 
 # --- Reference SQL (DuckDB dialect), over the tables of ``plans.silver`` -------------
-# The refresh report of every manifest period when the member suite passes.
+# The refresh report of every manifest period; failed member rules fail every period.
 
 def _report_sql() -> str:
     return f"""WITH gate AS (
 {quality.QUALITY_REPORT_EXPENSES_SQL}
+), member_gate AS (
+{quality.QUALITY_REPORT_MEMBERS_SQL}
+), member_failed AS (
+  SELECT coalesce(list(rule) FILTER (WHERE NOT passed), CAST([] AS VARCHAR[])) AS rules FROM member_gate
 ), newest AS (
   SELECT CAST(ano_ref AS BIGINT) AS ano_referencia, CAST(mes_ref AS BIGINT) AS mes_referencia,
     max(dt_carga) AS dt_carga
@@ -341,15 +351,18 @@ def _report_sql() -> str:
   SELECT ano_referencia, mes_referencia, count(*) AS n FROM silver_expenses GROUP BY ALL
 ), failed AS (
   SELECT ano_referencia, mes_referencia,
-    coalesce(list_sort(list_distinct(list(rule) FILTER (WHERE severity = 'error' AND NOT passed))),
-      CAST([] AS VARCHAR[])) AS rules
+    list_sort(list_distinct(list_concat(
+      coalesce(list(rule) FILTER (WHERE severity = 'error' AND NOT passed), CAST([] AS VARCHAR[])),
+      (SELECT rules FROM member_failed)))) AS rules
   FROM gate GROUP BY ALL
 )
 SELECT n.ano_referencia, n.mes_referencia, n.dt_carga, coalesce(s.n, 0) AS silver_rows,
   f.rules AS failed_rules, len(f.rules) = 0 AS loaded
 FROM newest n
-JOIN failed f USING (ano_referencia, mes_referencia)
-LEFT JOIN sizes s USING (ano_referencia, mes_referencia)"""
+JOIN failed f ON f.ano_referencia IS NOT DISTINCT FROM n.ano_referencia
+  AND f.mes_referencia IS NOT DISTINCT FROM n.mes_referencia
+LEFT JOIN sizes s ON s.ano_referencia IS NOT DISTINCT FROM n.ano_referencia
+  AND s.mes_referencia IS NOT DISTINCT FROM n.mes_referencia"""
 
 
 PERIOD_REFRESH_REPORT_SQL = _report_sql()

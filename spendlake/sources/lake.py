@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.schemas import PERIOD
-from spendlake.sources.snapshots import Period
+from spendlake.sources.snapshots import Period, as_period
 
 
 def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -29,8 +29,15 @@ def clustered(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
-def partition_path(root: str, year: int, month: int) -> str:
-    return f"{root.rstrip('/')}/ano_referencia={int(year)}/mes_referencia={int(month)}"
+# Directory value Spark writes for a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_path(root: str, year, month, names: tuple[str, str] = ("ano_referencia", "mes_referencia")) -> str:
+    """Directory of one period partition; a null part uses Spark's null partition value."""
+    y = NULL_PARTITION if year is None else int(year)
+    m = NULL_PARTITION if month is None else int(month)
+    return f"{root.rstrip('/')}/{names[0]}={y}/{names[1]}={m}"
 
 
 def write_silver_members(members: DataFrame, path: str) -> None:
@@ -59,8 +66,8 @@ def write_silver_expenses(expenses: DataFrame, root: str, empty_periods: Iterabl
 
 def periods_without_rows(expenses: DataFrame, periods: Iterable[Period]) -> list[Period]:
     """The requested periods that have no row in ``expenses`` (a distinct over the period columns)."""
-    present = {(r[0], r[1]) for r in expenses.select(*PERIOD).distinct().collect()}
-    return [(int(y), int(m)) for y, m in periods if (int(y), int(m)) not in present]
+    present = {as_period(r[0], r[1]) for r in expenses.select(*PERIOD).distinct().collect()}
+    return [p for p in (as_period(*q) for q in periods) if p not in present]
 
 
 def read_silver_expenses(spark: SparkSession, root: str, periods: Iterable[Period] | None = None) -> DataFrame:

@@ -21,20 +21,51 @@ ROSTER_ENTITY = "deputados"
 Period = tuple[int, int]
 
 
+def as_period(year, month) -> tuple:
+    """A (year, month) pair as plain ints; a missing part stays ``None``."""
+    return (None if year is None else int(year), None if month is None else int(month))
+
+
+def sort_periods(periods) -> list:
+    """Periods in time order, missing parts first."""
+    return sorted(periods, key=lambda p: tuple((v is not None, v or 0) for v in p))
+
+
 def period_filter(periods: Iterable[Period] | None, year: str = "ano_ref", month: str = "mes_ref") -> Column:
     """Predicate selecting the given (year, month) periods; all when ``None``.
 
-    Written as a disjunction of equalities so that Parquet scans and
-    partition pruning can use it.
+    Written as a disjunction of null-safe equalities so that Parquet scans
+    and partition pruning can use it; a period with a missing part matches
+    rows whose part is null.
     """
     if periods is None:
         return F.lit(True)
-    preds = [(F.col(year) == int(y)) & (F.col(month) == int(m)) for y, m in periods]
+    preds = [
+        F.col(year).eqNullSafe(F.lit(y)) & F.col(month).eqNullSafe(F.lit(m))
+        for y, m in (as_period(*p) for p in periods)
+    ]
     if not preds:
         return F.lit(False)
     return reduce(lambda a, b: a | b, preds)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where a null key equals a null key, keeping one copy of each key.
+
+    Manifest periods may have a missing year or month; such a period is
+    still one group and must meet its own rows.
+    """
+    a, b = left.alias("_nsl"), right.alias("_nsr")
+    cond = [F.col(f"_nsl.{k}").eqNullSafe(F.col(f"_nsr.{k}")) for k in keys]
+    joined = a.join(b, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    keys_out = [F.coalesce(F.col(f"_nsl.{k}"), F.col(f"_nsr.{k}")).alias(k) for k in keys]
+    rest_left = [F.col(f"_nsl.{c}") for c in left.columns if c not in keys]
+    rest_right = [F.col(f"_nsr.{c}") for c in right.columns if c not in keys]
+    return joined.select(*keys_out, *rest_left, *rest_right)
+
+
 def expense_snapshot_list(manifest: DataFrame, periods: Iterable[Period] | None = None) -> DataFrame:
     """Distinct expense snapshots listed in the manifest: (ano_ref, mes_ref, dt_carga)."""
     return (

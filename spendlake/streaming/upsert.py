@@ -7,10 +7,11 @@ Expense records and manifest rows arrive as two streams. Each micro-batch
    (ano_ref, mes_ref, dt_carga, batch) and its snapshot entries to a
    snapshot log, overwriting only this batch's partitions, so a replayed
    batch rewrites the same files;
-2. find the periods the batch touches and, from both logs, each one's
-   newest known snapshot; a period whose newest snapshot did not change
-   and gained no rows of that snapshot is skipped, so late rows of an
-   older snapshot change nothing;
+2. find the periods the batch touches and each one's newest snapshot
+   listed so far; a period is rebuilt only when the batch lists that
+   snapshot or carries rows of it, so late rows of an older snapshot change
+   nothing, and rows of a snapshot not listed yet wait in the log until its
+   manifest row arrives;
 3. rebuild those periods' Silver rows from the newest snapshot's logged
    records (typed, last record per key) and replace their partitions; a
    newest snapshot without rows empties its period;
@@ -36,7 +37,7 @@ from spendlake.plans.silver import dedup_expenses
 from spendlake.schemas import EXPENSE_RAW_FIELDS, PERIOD
 from spendlake.operators.cleanse import typed_expenses
 from spendlake.sources.lake import clustered, partition_path
-from spendlake.sources.snapshots import EXPENSES_ENTITY, period_filter
+from spendlake.sources.snapshots import EXPENSES_ENTITY, as_period, period_filter, sort_periods
 
 SNAPSHOT = ["ano_ref", "mes_ref", "dt_carga"]
 
@@ -72,8 +73,13 @@ class ExpenseUpsert:
         spark = batch.sparkSession
         rows = batch.where(F.col("_kind") == "row").drop("_kind", "entity")
         snaps = batch.where((F.col("_kind") == "snapshot") & (F.col("entity") == EXPENSES_ENTITY)).select(*SNAPSHOT)
-        seen = rows.select(*SNAPSHOT).unionByName(snaps).distinct()
-        touched = {(r[0], r[1], r[2]) for r in seen.collect()}
+        seen = (
+            rows.select(*SNAPSHOT, F.lit(False).alias("listed"))
+            .unionByName(snaps.select(*SNAPSHOT, F.lit(True).alias("listed")))
+            .distinct()
+        )
+        seen_rows = seen.collect()
+        touched = {(*as_period(r[0], r[1]), r[2]) for r in seen_rows}
         if not touched:
             return
         (
@@ -84,13 +90,13 @@ class ExpenseUpsert:
             .parquet(self.path("log", "rows"))
         )
         (
-            seen.withColumn("batch", F.lit(batch_id))
+            seen.where("listed").drop("listed").withColumn("batch", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch")
             .parquet(self.path("log", "snapshots"))
         )
-        periods = sorted({(y, m) for y, m, _ in touched})
+        periods = sort_periods({(y, m) for y, m, _ in touched})
         known = (
             spark.read.parquet(self.path("log", "snapshots"))
             .where(period_filter(periods))
@@ -98,9 +104,9 @@ class ExpenseUpsert:
             .agg(F.max("dt_carga").alias("dt_carga"))
             .collect()
         )
-        newest = {(r[0], r[1]): r[2] for r in known}
+        newest = {as_period(r[0], r[1]): r[2] for r in known}
         # A period needs rebuilding only when this batch carries its newest snapshot.
-        stale = sorted(p for p in periods if (p[0], p[1], newest[p]) in touched)
+        stale = [p for p in periods if p in newest and (p[0], p[1], newest[p]) in touched]
         if not stale:
             return
         wanted = spark.createDataFrame(
