@@ -443,3 +443,14 @@ def publish_layers(spark: SparkSession, root: str) -> DataFrame:
     lake.write_silver_expenses(lake_.expenses(), f"{folder}/silver/despesas")
     layers = {"bronze": f"{folder}/bronze", "silver": f"{folder}/silver"}
     return publish(spark, layers, f"{folder}/object-store")
+
+
+# --- Further reports -----------------------------------------------------------------------
+
+supplier_concentration = _fact_report(reports.supplier_concentration)
+spend_by_member_category = _member_report(reports.spend_by_member_category)
+
+
+def duplicate_document_claims(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier documents claimed by several members or in several periods."""
+    return audit.duplicate_document_claims(Lake(spark, root).fact())

@@ -427,3 +427,40 @@ def _cast_failure_sql() -> str:
 
 
 CAST_FAILURE_PROFILE_SQL = _cast_failure_sql()
+
+
+def duplicate_document_claims(fact: DataFrame) -> DataFrame:
+    """Supplier documents claimed more than once: by several members or in several periods.
+
+    A document is a (supplier tax id, document number) pair with both parts
+    present. One row per document claimed in more than one (member,
+    reference period): claims (rows), members (distinct member ids),
+    periods (distinct reference periods) and total_valor_liquido. Rows
+    with a missing part are filtered out before the shuffle; the two-level
+    aggregation combines map-side, so a very common document number costs
+    no more than any other.
+    """
+    doc = ["cnpj_cpf_fornecedor", "num_documento"]
+    claims = (
+        fact.where(F.col("cnpj_cpf_fornecedor").isNotNull() & F.col("num_documento").isNotNull())
+        .groupBy(*doc, "id_deputado", *PERIOD)
+        .agg(F.count(F.lit(1)).alias("_rows"), F.sum("valor_liquido").alias("_net"))
+    )
+    out = claims.groupBy(*doc).agg(
+        F.sum("_rows").alias("claims"),
+        F.count_distinct("id_deputado").alias("members"),
+        F.count_distinct(F.struct(*PERIOD)).alias("periods"),
+        F.count(F.lit(1)).alias("_groups"),
+        F.sum("_net").cast(TOTAL).alias("total_valor_liquido"),
+    )
+    return out.where(F.col("_groups") > 1).drop("_groups")
+
+
+DUPLICATE_DOCUMENT_CLAIMS_SQL = """SELECT cnpj_cpf_fornecedor, num_documento, count(*) AS claims,
+  count(DISTINCT id_deputado) AS members,
+  count(DISTINCT (ano_referencia, mes_referencia)) AS periods,
+  CAST(sum(valor_liquido) AS DECIMAL(28,2)) AS total_valor_liquido
+FROM fact_expenses
+WHERE cnpj_cpf_fornecedor IS NOT NULL AND num_documento IS NOT NULL
+GROUP BY cnpj_cpf_fornecedor, num_documento
+HAVING count(DISTINCT (id_deputado, ano_referencia, mes_referencia)) > 1"""

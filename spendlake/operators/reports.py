@@ -451,3 +451,61 @@ TOP_SUPPLIERS_PER_MEMBER_SQL = """WITH pairs AS (
 SELECT id_deputado, rank, cnpj_cpf_fornecedor, nome_fornecedor, total_valor_liquido, quantidade_despesas,
   CASE WHEN member_total <> 0 THEN CAST(total_valor_liquido AS DOUBLE) / CAST(member_total AS DOUBLE) END AS share
 FROM ranked WHERE rank <= 3"""
+
+
+def supplier_concentration(fact: DataFrame) -> DataFrame:
+    """Per member: how concentrated its net spend is across supplier tax ids.
+
+    For each non-null member id: suppliers (distinct non-null tax ids),
+    total_valor_liquido, top_supplier_share (largest tax id's share of the
+    member's net) and hhi (sum of squared shares, 1.0 when a single supplier
+    takes everything). Shares use net amounts per tax id and are null when
+    the member's total is null or 0. Rows with a null tax id count in the
+    total but form no supplier. Two map-side-combined aggregations; no
+    window over a member's rows.
+    """
+    per_supplier = (
+        fact.where(F.col("id_deputado").isNotNull())
+        .groupBy("id_deputado", "cnpj_cpf_fornecedor")
+        .agg(F.sum(NET).alias("_net"))
+    )
+    totals = per_supplier.groupBy("id_deputado").agg(
+        F.sum("_net").alias("_total"),
+        F.count("cnpj_cpf_fornecedor").alias("suppliers"),
+    )
+    joined = per_supplier.where(F.col("cnpj_cpf_fornecedor").isNotNull()).join(totals, "id_deputado", "right")
+    total = F.col("_total").cast("double")
+    share = F.when(total != 0, F.col("_net").cast("double") / total)
+    out = joined.groupBy("id_deputado").agg(
+        F.first("suppliers").alias("suppliers"),
+        F.first("_total").cast(TOTAL).alias("total_valor_liquido"),
+        F.max(share).alias("top_supplier_share"),
+        F.sum(share * share).alias("hhi"),
+    )
+    return out.select("id_deputado", "suppliers", "total_valor_liquido", "top_supplier_share", "hhi")
+
+
+def spend_by_member_category(fact: DataFrame, members: DataFrame) -> DataFrame:
+    """Net, rows and mean per member (dimension columns) and expense category."""
+    keys = ["id_deputado", "nome_deputado", "sigla_partido", "sigla_uf"]
+    joined = _member_partials(fact, members, ["tipo_despesa"], keys)
+    return _rollup(joined, [*keys, "tipo_despesa"], mean=True)
+
+
+SUPPLIER_CONCENTRATION_SQL = """WITH s AS (
+  SELECT id_deputado, cnpj_cpf_fornecedor, sum(valor_liquido) AS net
+  FROM fact_expenses WHERE id_deputado IS NOT NULL GROUP BY ALL
+), t AS (
+  SELECT id_deputado, sum(net) AS total, count(cnpj_cpf_fornecedor) AS suppliers FROM s GROUP BY ALL
+)
+SELECT t.id_deputado, t.suppliers, CAST(t.total AS DECIMAL(28,2)) AS total_valor_liquido,
+  max(CASE WHEN t.total <> 0 THEN CAST(s.net AS DOUBLE) / CAST(t.total AS DOUBLE) END) AS top_supplier_share,
+  sum(CASE WHEN t.total <> 0 THEN power(CAST(s.net AS DOUBLE) / CAST(t.total AS DOUBLE), 2) END) AS hhi
+FROM t LEFT JOIN s ON s.id_deputado = t.id_deputado AND s.cnpj_cpf_fornecedor IS NOT NULL
+GROUP BY t.id_deputado, t.suppliers, t.total"""
+
+SPEND_BY_MEMBER_CATEGORY_SQL = f"""SELECT d.id_deputado, d.nome_deputado, d.sigla_partido, d.sigla_uf, f.tipo_despesa,
+  CAST(sum(f.valor_liquido) AS DECIMAL(28,2)) AS total_valor_liquido,
+  count(*) AS quantidade_despesas, {_MEAN_SQL} AS media_valor_liquido
+FROM fact_expenses f LEFT JOIN dim_member d ON f.id_deputado = d.id_deputado
+GROUP BY d.id_deputado, d.nome_deputado, d.sigla_partido, d.sigla_uf, f.tipo_despesa"""

@@ -25,6 +25,7 @@ CASES = [
     (jobs.quality_report_members, with_silver_sql(quality.QUALITY_REPORT_MEMBERS_SQL)),
     (jobs.quality_report_expenses, with_silver_sql(quality.QUALITY_REPORT_EXPENSES_SQL)),
     (jobs.quarantine_expense_rows, with_silver_sql(quality.QUARANTINE_EXPENSE_ROWS_SQL)),
+    (jobs.duplicate_document_claims, with_silver_sql(audit.DUPLICATE_DOCUMENT_CLAIMS_SQL)),
 ]
 
 

@@ -39,6 +39,8 @@ CASES = [
     (jobs.disallowed_share_by_category, with_silver_sql(reports.DISALLOWED_SHARE_BY_CATEGORY_SQL), False),
     (jobs.supplier_name_variants, with_silver_sql(reports.SUPPLIER_NAME_VARIANTS_SQL), False),
     (jobs.top_suppliers_per_member, with_silver_sql(reports.TOP_SUPPLIERS_PER_MEMBER_SQL), False),
+    (jobs.supplier_concentration, with_silver_sql(reports.SUPPLIER_CONCENTRATION_SQL), False),
+    (jobs.spend_by_member_category, with_silver_sql(reports.SPEND_BY_MEMBER_CATEGORY_SQL), False),
 ]
 
 
