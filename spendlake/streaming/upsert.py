@@ -98,7 +98,7 @@ class ExpenseUpsert:
         )
         periods = sort_periods({(y, m) for y, m, _ in touched})
         known = (
-            spark.read.parquet(self.path("log", "snapshots"))
+            self._listed(spark)
             .where(period_filter(periods))
             .groupBy("ano_ref", "mes_ref")
             .agg(F.max("dt_carga").alias("dt_carga"))
@@ -124,6 +124,16 @@ class ExpenseUpsert:
         finally:
             silver.unpersist()
 
+    def _listed(self, spark: SparkSession) -> DataFrame:
+        """Snapshots listed by the manifest stream so far (empty before the first one)."""
+        schema = "ano_ref int, mes_ref int, dt_carga date, batch int"
+        try:
+            return spark.read.schema(schema).parquet(self.path("log", "snapshots"))
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return spark.createDataFrame([], schema)
+
     @staticmethod
     def _replace(df: DataFrame, periods: list, root: str) -> None:
         (
