@@ -40,14 +40,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendlake.operators import quality
 from spendlake.plans import silver
 from spendlake.schemas import EXPENSE_RAW_FIELDS, MEMBER_RAW_FIELDS, PERIOD
 from spendlake.sources import catalog, lake
+from spendlake.sources.bronze import write_records
 from spendlake.sources.snapshots import (
     EXPENSES_ENTITY,
+    ROSTER_ENTITY,
     Period,
     as_period,
     join_null_safe,
@@ -63,25 +64,6 @@ REPORT_SCHEMA = (
     "failed_rules array<string>, loaded boolean"
 )
 
-_EXPENSE_BRONZE_SCHEMA = T.StructType(
-    [
-        T.StructField("shard", T.LongType()),
-        T.StructField("arrival", T.LongType()),
-        *[T.StructField(f, T.StringType()) for f in EXPENSE_RAW_FIELDS],
-        T.StructField("ano_ref", T.IntegerType()),
-        T.StructField("mes_ref", T.IntegerType()),
-        T.StructField("dt_carga", T.DateType()),
-    ]
-)
-_ROSTER_BRONZE_SCHEMA = T.StructType(
-    [
-        T.StructField("arrival", T.LongType()),
-        *[T.StructField(f, T.StringType()) for f in MEMBER_RAW_FIELDS],
-        T.StructField("dt_carga", T.DateType()),
-    ]
-)
-
-
 @dataclass
 class Refresh:
     """Parameters of one refresh; equal parameters resume the same run."""
@@ -149,62 +131,56 @@ def run_bronze(
     manifest: DataFrame,
     responses: DataFrame | None = None,
 ) -> None:
-    """Store the snapshots the refresh reads: newest roster, newest expense snapshots, manifest."""
-    from spendlake.sources import responses as resp
-    from spendlake.sources.bronze import write_records
+    """Store the snapshots the refresh reads: newest roster, newest expense snapshots, manifest.
+
+    With ``responses``, the captured attempts are extracted first: the
+    roster and the requested periods get a new snapshot stamped with the
+    load day, which then is the newest one.
+    """
+    from spendlake.plans import extract
 
     periods = _requested_periods(spark, manifest, cfg.periods)
-    roster = roster_raw.where(F.col("dt_carga") == roster_raw.agg(F.max("dt_carga")).scalar())
-    expense_rows = newest_expense_rows(expense_raw, manifest, periods)
-    snapshot_rows = manifest.where((F.col("entity") == EXPENSES_ENTITY) & period_filter(periods))
+    manifest_root = cfg.path("bronze", "manifest")
     if responses is not None:
-        load_day = F.lit(cfg.load_ts.date())
-        extracted = resp.roster_records(responses)
-        roster = extracted.select("arrival", *MEMBER_RAW_FIELDS, load_day.alias("dt_carga"))
-        records = resp.expense_records(responses, cfg.max_pages).where(period_filter(periods))
-        new_rows = records.select(
-            F.lit(-1).cast("bigint").alias("shard"),
-            (F.col("request_id") * F.lit(1_000_000_000) + F.col("pagina") * F.lit(10_000) + F.col("position")).alias("arrival"),
-            *EXPENSE_RAW_FIELDS,
-            "ano_ref",
-            "mes_ref",
-            load_day.alias("dt_carga"),
+        day = cfg.load_ts.date()
+        requested = responses.where(
+            (F.col("endpoint") == "/deputados") | period_filter(periods, "ano", "mes")
         )
-        expense_rows = new_rows
-        failed = resp.failed_requests(responses, cfg.max_pages)
-        requested = spark.createDataFrame(periods, "ano_ref int, mes_ref int")
-        snapshot_rows = requested.join(
-            failed.groupBy("ano_ref", "mes_ref").agg(F.collect_set("member_id").alias("failed_members")),
-            ["ano_ref", "mes_ref"],
-            "left",
-        ).select(
-            F.lit(-1).cast("bigint").alias("shard"),
-            F.lit(EXPENSES_ENTITY).alias("entity"),
-            "ano_ref",
-            "mes_ref",
-            load_day.alias("dt_carga"),
-            F.lit(cfg.load_ts).cast("timestamp").alias("started_at"),
-            F.lit(cfg.load_ts).cast("timestamp").alias("finished_at"),
-            F.lit(None).cast("bigint").alias("rows_written"),
-            F.coalesce(F.col("failed_members"), F.array().cast("array<bigint>")).alias("failed_members"),
+        extract.extract_roster_to_bronze(requested, cfg.path("bronze", "deputados"), manifest_root, day)
+        extract.extract_expenses_to_bronze(
+            requested, cfg.path("bronze", "despesas"), manifest_root, day, cfg.load_ts, cfg.load_ts, cfg.max_pages
         )
-    write_records(roster.select(*[f.name for f in _ROSTER_BRONZE_SCHEMA]), cfg.path("bronze", "deputados"), ["dt_carga"])
-    write_records(
-        expense_rows.select(*[f.name for f in _EXPENSE_BRONZE_SCHEMA]),
-        cfg.path("bronze", "despesas"),
-        ["ano_ref", "mes_ref", "dt_carga"],
+    roster = roster_raw.where(F.col("dt_carga") == roster_raw.agg(F.max("dt_carga")).scalar())
+    roster = roster.select(
+        "arrival", *MEMBER_RAW_FIELDS, F.to_json(F.struct(*MEMBER_RAW_FIELDS)).alias("record"), "dt_carga"
+    )
+    rows = newest_expense_rows(expense_raw, manifest, periods).select(
+        "shard",
+        "arrival",
+        F.lit(None).cast("bigint").alias("request_id"),
+        F.lit(None).cast("int").alias("pagina"),
+        F.lit(None).cast("int").alias("position"),
+        *EXPENSE_RAW_FIELDS,
+        F.to_json(F.struct(*EXPENSE_RAW_FIELDS)).alias("record"),
+        "ano_ref",
+        "mes_ref",
+        "dt_carga",
+    )
+    write_records(roster, cfg.path("bronze", "deputados"), ["dt_carga"])
+    write_records(rows, cfg.path("bronze", "despesas"), ["ano_ref", "mes_ref", "dt_carga"])
+    listed = manifest.where(
+        ((F.col("entity") == EXPENSES_ENTITY) & period_filter(periods)) | (F.col("entity") == ROSTER_ENTITY)
     )
-    snapshot_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "ano_ref", "mes_ref"
-    ).parquet(cfg.path("bronze", "manifest"))
+    extract.write_manifest(listed.select(*extract.MANIFEST_COLUMNS), manifest_root)
 
 
 def bronze_tables(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(roster rows, expense rows, manifest) stored by the bronze stage."""
-    from spendlake.sources.bronze import read_records
+    from spendlake.plans import extract
 
-    roster = read_records(spark, cfg.path("bronze", "deputados"), _ROSTER_BRONZE_SCHEMA)
-    expenses = read_records(spark, cfg.path("bronze", "despesas"), _EXPENSE_BRONZE_SCHEMA)
+    roster = extract.read_roster_bronze(spark, cfg.path("bronze", "deputados"))
+    roster = roster.where(F.col("dt_carga") == roster.agg(F.max("dt_carga")).scalar())
+    expenses = extract.read_expense_bronze(spark, cfg.path("bronze", "despesas"))
     manifest = spark.read.parquet(cfg.path("bronze", "manifest"))
     return roster, expenses, manifest
 

@@ -63,3 +63,20 @@ def test_resume_after_a_stop_matches_uninterrupted_run(spark, raw_root, scratch,
         spark.table(f"t_resumed_{stop_after}.fato_despesas").collect(),
         spark.table(f"t_straight_{stop_after}.fato_despesas").collect(),
     )
+
+
+def test_refresh_with_extraction_makes_the_load_day_snapshot_newest(spark, raw_root, scratch):
+    from pyspark.sql import functions as F
+
+    from spendlake.sources import responses as resp
+
+    raw = jobs.RawTables(spark, raw_root)
+    ok = resp.request_pagination_audit(raw.responses).where("outcome = 'complete' AND ano_ref IS NOT NULL")
+    y, m = ok.select("ano_ref", "mes_ref").first()
+    cfg = _cfg(spark, scratch, "t_refresh_extract", [(y, m)])
+    report = refresh.refresh_periods(spark, cfg, raw.roster, raw.expenses, raw.manifest, responses=raw.responses)
+    row = report.first()
+    assert row["dt_carga"] == cfg.load_ts.date()
+    extracted = resp.extract_expense_responses(raw.responses).where((F.col("ano_ref") == y) & (F.col("mes_ref") == m))
+    keys = extracted.select("idDeputado", "ano", "mes", "codDocumento", "codLote", "parcela").distinct().count()
+    assert row["silver_rows"] == keys
