@@ -44,6 +44,7 @@ from pyspark.sql import functions as F
 from spendlake.operators import quality
 from spendlake.plans import silver
 from spendlake.schemas import EXPENSE_RAW_FIELDS, MEMBER_RAW_FIELDS, PERIOD
+from spendlake.session import is_missing_path
 from spendlake.sources import catalog, lake
 from spendlake.sources.bronze import write_records
 from spendlake.sources.snapshots import (
@@ -102,8 +103,10 @@ def _marker_path(cfg: Refresh, stage: str) -> str:
 def stage_done(spark: SparkSession, cfg: Refresh, stage: str) -> bool:
     try:
         return bool(spark.read.parquet(_marker_path(cfg, stage)).limit(1).collect())
-    except Exception:
-        return False
+    except Exception as err:
+        if is_missing_path(err):
+            return False
+        raise
 
 
 def _mark(spark: SparkSession, cfg: Refresh, stage: str) -> None:

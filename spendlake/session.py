@@ -32,3 +32,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/spendlake/{label}-{uuid.uuid4().hex}"
+
+
+def is_missing_path(err: Exception) -> bool:
+    """Whether a read failed only because its path does not exist (yet)."""
+    from pyspark.errors import AnalysisException
+
+    if not isinstance(err, AnalysisException):
+        return False
+    condition = err.getCondition() if hasattr(err, "getCondition") else None
+    return condition == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(err)

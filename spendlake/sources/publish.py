@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.session import is_missing_path
+
 RESULT_SCHEMA = "layer string, relative_path string, bytes bigint, target string"
 
 
@@ -42,7 +44,7 @@ def list_layer(spark: SparkSession, layer: str, root: str) -> DataFrame:
         )
         files.schema
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
+        if is_missing_path(err):
             raise MissingLayerError(root) from err
         raise
     base = _uri(root).rstrip("/") + "/"

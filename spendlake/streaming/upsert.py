@@ -35,6 +35,7 @@ from pyspark.sql import types as T
 from spendlake.operators.reports import TOTAL
 from spendlake.plans.silver import dedup_expenses
 from spendlake.schemas import EXPENSE_RAW_FIELDS, PERIOD
+from spendlake.session import is_missing_path
 from spendlake.operators.cleanse import typed_expenses
 from spendlake.sources.lake import clustered, partition_path
 from spendlake.sources.snapshots import EXPENSES_ENTITY, as_period, period_filter, sort_periods
@@ -130,7 +131,7 @@ class ExpenseUpsert:
         try:
             return spark.read.schema(schema).parquet(self.path("log", "snapshots"))
         except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err):
+            if not is_missing_path(err):
                 raise
             return spark.createDataFrame([], schema)
 
