@@ -68,7 +68,3 @@ def first_of_month(year: Column, month: Column) -> Column:
     ok = year.between(1, 9999) & month.between(1, 12)
     return F.when(ok, F.make_date(year.cast("int"), month.cast("int"), F.lit(1)))
 
-
-def month_label(month: Column) -> Column:
-    """Two-digit month label used in partition paths, e.g. ``03``."""
-    return F.lpad(month.cast("string"), 2, "0")
