@@ -1,14 +1,15 @@
 """Catalog tables: staging copies of Silver, the Gold star schema and its views.
 
 Everything lives in one database named by the caller. Tables are written
-with ``saveAsTable`` (replace by default), the fact partitioned by reference
-period; views are permanent ``CREATE OR REPLACE VIEW`` definitions, so they
+with ``saveAsTable`` (replace by default) into a fresh folder per write, the
+fact partitioned by reference period; views are permanent ``CREATE OR REPLACE VIEW`` definitions, so they
 stay unmaterialised and read the tables each time they are queried. The
 row-count results are lazy DataFrames over the stored tables.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,12 +43,28 @@ def _table_has_rows(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name) and bool(spark.table(name).limit(1).collect())
 
 
-def _save(df: DataFrame, name: str, mode: str, partition_by: list[str] | None = None) -> None:
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """A fresh folder for one write of a table, under the session's warehouse.
+
+    Each replacing write gets its own folder, so a table is never created
+    over files left by an earlier session (which Spark refuses for managed
+    tables) and the previous contents are never deleted by the write.
+    """
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{warehouse}/spendlake_tables/{database}/{table}/{uuid.uuid4().hex}"
+
+
+def _save(df: DataFrame, database: str, table: str, mode: str, partition_by: list[str] | None = None) -> None:
+    """Write a catalog table: append into it, or replace it with a new folder."""
+    spark = df.sparkSession
+    name = qualified(database, table)
     if partition_by:
         df = clustered(df, partition_by)
     writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if not (mode == "append" and spark.catalog.tableExists(name)):
+        writer = writer.option("path", table_location(spark, database, table))
     writer.mode(mode).saveAsTable(name)
 
 
@@ -67,7 +84,7 @@ def load_staging(members: DataFrame, expenses: DataFrame, database: str, mode: s
                 raise TargetNotEmptyError(f"{database}.{name} already holds rows")
     write_mode = {TRUNCATE: "overwrite", APPEND: "append", EMPTY_ONLY: "overwrite"}[mode]
     for name, df, parts in targets:
-        _save(df, qualified(database, name), write_mode, parts)
+        _save(df, database, name, write_mode, parts)
     return table_counts(spark, database, [STAGING_MEMBERS, STAGING_EXPENSES], with_columns=True)
 
 
@@ -101,7 +118,7 @@ def build_gold(members: DataFrame, expenses: DataFrame, database: str) -> DataFr
     }
     for name in GOLD_TABLES:
         df, parts = tables[name]
-        _save(df, qualified(database, name), "overwrite", parts)
+        _save(df, database, name, "overwrite", parts)
     return table_counts(spark, database, GOLD_TABLES)
 
 

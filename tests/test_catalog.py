@@ -51,3 +51,17 @@ def test_gold_rebuild_replaces_and_views_follow(spark, duck, lake):
         spark.table(f"{db}.dim_partido").collect(),
         [tuple(r) for r in lake.members().select("sigla_partido").where("sigla_partido is not null").distinct().collect()],
     )
+
+
+def test_gold_builds_over_files_left_by_an_earlier_session(spark, lake):
+    import os
+
+    db = "test_leftovers"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")
+    stale = os.path.join(warehouse, f"{db}.db", "dim_deputado")
+    os.makedirs(stale, exist_ok=True)
+    with open(os.path.join(stale, "part-0.parquet"), "w") as f:
+        f.write("left by an earlier session")
+    counts = {r["table_name"]: r["rows"] for r in catalog.build_gold(lake.members(), lake.expenses(), db).collect()}
+    assert counts["dim_deputado"] == lake.members().count()
+    assert os.path.exists(os.path.join(stale, "part-0.parquet"))
