@@ -114,3 +114,11 @@ def write_records(records: DataFrame, root: str, partition_columns: list[str]) -
 def read_records(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines records written by ``write_records``; malformed lines fail the read."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(root)
+
+
+# Reference SQL (DuckDB dialect) for writing ``expense_raw`` as JSON arrays and reading
+# them back: the raw rows without the shard, numbered from 0 per snapshot by arrival.
+EXPENSE_ARRAY_ROUNDTRIP_SQL = """SELECT ano_ref, mes_ref, dt_carga,
+  row_number() OVER (PARTITION BY ano_ref, mes_ref, dt_carga ORDER BY arrival) - 1 AS position,
+  * EXCLUDE (ano_ref, mes_ref, dt_carga, shard, arrival)
+FROM expense_raw"""

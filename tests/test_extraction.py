@@ -158,3 +158,21 @@ def test_failed_roster_page_fails_the_job(spark):
     )
     with pytest.raises(resp.RosterExtractionError):
         resp.extract_roster_responses(spark.createDataFrame(rows, schema))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (jobs.page_retry_outcomes, resp.PAGE_RETRY_OUTCOMES_SQL),
+    (jobs.failed_member_fetches, resp.FAILED_MEMBER_FETCHES_SQL),
+], ids=["page_retry_outcomes", "failed_member_fetches"])
+def test_attempt_reports_match_reference_sql(spark, duck, raw_root, job, sql):
+    from .compare import assert_matches_sql
+
+    assert_matches_sql(job(spark, raw_root), duck, sql)
+
+
+def test_bronze_array_roundtrip_matches_reference_sql(spark, duck, raw_root):
+    from spendlake.sources.bronze import EXPENSE_ARRAY_ROUNDTRIP_SQL
+
+    from .compare import assert_matches_sql
+
+    assert_matches_sql(jobs.bronze_json_array_roundtrip(spark, raw_root), duck, EXPENSE_ARRAY_ROUNDTRIP_SQL)
