@@ -454,3 +454,8 @@ spend_by_member_category = _member_report(reports.spend_by_member_category)
 def duplicate_document_claims(spark: SparkSession, root: str) -> DataFrame:
     """Supplier documents claimed by several members or in several periods."""
     return audit.duplicate_document_claims(Lake(spark, root).fact())
+
+
+def document_delay_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Claim delays per category: rows and net by months between document and claimed month."""
+    return audit.document_delay_profile(Lake(spark, root).fact())

@@ -464,3 +464,31 @@ FROM fact_expenses
 WHERE cnpj_cpf_fornecedor IS NOT NULL AND num_documento IS NOT NULL
 GROUP BY cnpj_cpf_fornecedor, num_documento
 HAVING count(DISTINCT (id_deputado, ano_referencia, mes_referencia)) > 1"""
+
+
+def document_delay_profile(fact: DataFrame) -> DataFrame:
+    """Distribution of claim delays per category: months from document to claimed month.
+
+    months_delay is (12·ano + mes) − (12·year + month of data_documento):
+    0 for a document of the claimed month, positive for older documents,
+    negative for documents dated after it, null when the date is missing or
+    the year is not 1-9999 or the month not 1-12. One row per (tipo_despesa, months_delay) with
+    rows and total_valor_liquido; one map-side-combined aggregation.
+    """
+    known = F.col("data_documento").isNotNull() & F.col("ano").between(1, 9999) & F.col("mes").between(1, 12)
+    delay = F.when(
+        known,
+        (F.col("ano") * 12 + F.col("mes"))
+        - (F.year("data_documento").cast("bigint") * 12 + F.month("data_documento")),
+    )
+    return fact.groupBy("tipo_despesa", delay.alias("months_delay")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        money_sum("valor_liquido").alias("total_valor_liquido"),
+    )
+
+
+DOCUMENT_DELAY_PROFILE_SQL = """SELECT tipo_despesa,
+  CASE WHEN data_documento IS NOT NULL AND ano BETWEEN 1 AND 9999 AND mes BETWEEN 1 AND 12
+       THEN (12 * ano + mes) - (12 * year(data_documento) + month(data_documento)) END AS months_delay,
+  count(*) AS rows, CAST(sum(valor_liquido) AS DECIMAL(28,2)) AS total_valor_liquido
+FROM fact_expenses GROUP BY ALL"""

@@ -26,6 +26,7 @@ CASES = [
     (jobs.quality_report_expenses, with_silver_sql(quality.QUALITY_REPORT_EXPENSES_SQL)),
     (jobs.quarantine_expense_rows, with_silver_sql(quality.QUARANTINE_EXPENSE_ROWS_SQL)),
     (jobs.duplicate_document_claims, with_silver_sql(audit.DUPLICATE_DOCUMENT_CLAIMS_SQL)),
+    (jobs.document_delay_profile, with_silver_sql(audit.DOCUMENT_DELAY_PROFILE_SQL)),
 ]
 
 
