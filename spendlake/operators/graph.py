@@ -3,8 +3,10 @@
 Tax ids and supplier names form a bipartite graph: each fact row with both
 parts links its tax id to its name. Components are found by min-label
 propagation on DataFrames: every round, each name takes the smallest label
-of its tax ids and each tax id the smallest label of its names. Rounds stop
-when no label changes (one small count per round). Labels are one row per
+of its tax ids, each tax id the smallest label of its names, and then the
+label of its label (pointer jumping), so long chains collapse in a
+logarithmic number of rounds. Rounds stop when no label changes (one small
+count per round). Labels are one row per
 tax id and are checkpointed every round to keep the plan short; grouping
 by name combines map-side, so a name shared by a huge number of tax ids is
 no hotter than any other key.
@@ -30,12 +32,20 @@ def supplier_identity_groups(fact: DataFrame) -> DataFrame:
     )
     labels = nodes.select(tax, F.col(tax).alias("label")).checkpoint()
     while True:
+        # One hop through the names: each tax id takes the smallest label of its names.
         name_labels = edges.join(labels, tax).groupBy(name).agg(F.min("label").alias("label"))
         proposed = edges.join(name_labels, name).groupBy(tax).agg(F.min("label").alias("_new"))
+        hopped = labels.join(proposed, tax, "left").select(
+            tax, F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label")
+        )
+        # Pointer jumping: a label is itself a tax id, so take its label too. Chains
+        # of tax ids shrink geometrically instead of by one hop per round.
+        jumps = hopped.select(F.col(tax).alias("_via"), F.col("label").alias("_jump"))
         updated = (
-            labels.join(proposed, tax, "left")
-            .select(tax, F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-                    (F.col("_new") < F.col("label")).alias("_changed"))
+            hopped.join(jumps, hopped["label"] == jumps["_via"], "left")
+            .select(tax, F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"))
+            .join(labels.withColumnRenamed("label", "_old"), tax)
+            .select(tax, "label", (F.col("label") < F.col("_old")).alias("_changed"))
             .checkpoint()
         )
         changed = updated.where(F.col("_changed")).limit(1).count()

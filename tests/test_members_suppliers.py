@@ -71,3 +71,16 @@ def test_supplier_groups_on_a_chain(spark):
     rows = [("c", "Y"), ("b", "Y"), ("b", "X"), ("a", "X"), ("d", None), (None, "Z"), ("", "E")]
     fact = spark.createDataFrame(rows, "cnpj_cpf_fornecedor string, nome_fornecedor string")
     assert_same_rows(supplier_identity_groups(fact).collect(), _components(rows))
+
+
+def test_supplier_groups_on_a_long_chain(spark):
+    # Made-up suppliers: 60 tax ids chained through shared names, in shuffled order.
+    import random
+
+    rows = []
+    for i in range(60):
+        rows.append((f"t{i:03d}", f"n{i:03d}"))
+        rows.append((f"t{i + 1:03d}", f"n{i:03d}"))
+    random.Random(7).shuffle(rows)
+    fact = spark.createDataFrame(rows, "cnpj_cpf_fornecedor string, nome_fornecedor string")
+    assert_same_rows(supplier_identity_groups(fact).collect(), _components(rows))
