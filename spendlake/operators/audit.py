@@ -209,8 +209,12 @@ def late_documents(expenses: DataFrame) -> DataFrame:
 
 
 def members_without_expenses(members: DataFrame, fact: DataFrame) -> DataFrame:
-    """Roster members with a non-null id and no fact row (left anti join)."""
-    fact_ids = fact.select("id_deputado").where(F.col("id_deputado").isNotNull())
+    """Roster members with a non-null id and no fact row (left anti join).
+
+    The fact's member ids are made distinct first (combined map-side), so
+    the anti join meets one row per member however many rows a member has.
+    """
+    fact_ids = fact.select("id_deputado").where(F.col("id_deputado").isNotNull()).distinct()
     return (
         members.where(F.col("id_deputado").isNotNull())
         .join(fact_ids, "id_deputado", "left_anti")
