@@ -154,9 +154,9 @@ def run_bronze(
             requested, cfg.path("bronze", "despesas"), manifest_root, day, cfg.load_ts, cfg.load_ts, cfg.max_pages
         )
     roster = roster_raw.where(F.col("dt_carga") == roster_raw.agg(F.max("dt_carga")).scalar())
-    roster = roster.select(
-        "arrival", *MEMBER_RAW_FIELDS, F.to_json(F.struct(*MEMBER_RAW_FIELDS)).alias("record"), "dt_carga"
-    )
+    # Rows copied from raw tables carry their fields already; ``record`` holds the
+    # API's full JSON only for extracted rows.
+    roster = roster.select("arrival", *MEMBER_RAW_FIELDS, F.lit(None).cast("string").alias("record"), "dt_carga")
     rows = newest_expense_rows(expense_raw, manifest, periods).select(
         "shard",
         "arrival",
@@ -164,7 +164,7 @@ def run_bronze(
         F.lit(None).cast("int").alias("pagina"),
         F.lit(None).cast("int").alias("position"),
         *EXPENSE_RAW_FIELDS,
-        F.to_json(F.struct(*EXPENSE_RAW_FIELDS)).alias("record"),
+        F.lit(None).cast("string").alias("record"),
         "ano_ref",
         "mes_ref",
         "dt_carga",
