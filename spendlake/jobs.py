@@ -295,20 +295,40 @@ GOLD_DATABASE = "spendlake_gold"
 STAGING_DATABASE = "spendlake_staging"
 
 
+def stored_silver(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Build Silver once into a run folder and read it back (members, expenses).
+
+    Catalog loads read the stored Parquet, so the raw snapshots are typed and
+    deduplicated once, not once per table written.
+    """
+    from spendlake.session import run_folder
+    from spendlake.sources import lake as store
+
+    folder = run_folder(spark, "silver")
+    lake = Lake(spark, root)
+    store.write_silver_members(lake.members(), f"{folder}/deputados")
+    store.write_silver_expenses(lake.expenses(), f"{folder}/despesas")
+    members = spark.read.parquet(f"{folder}/deputados")
+    expenses = spark.read.parquet(f"{folder}/despesas")
+    from spendlake.schemas import SILVER_EXPENSE_COLUMNS
+
+    return members, expenses.select(*SILVER_EXPENSE_COLUMNS)
+
+
 def staging_load(spark: SparkSession, root: str) -> DataFrame:
     """Load Silver members and expenses into the staging tables, replacing their rows."""
     from spendlake.sources import catalog
 
-    lake = Lake(spark, root)
-    return catalog.load_staging(lake.members(), lake.expenses(), STAGING_DATABASE)
+    members, expenses = stored_silver(spark, root)
+    return catalog.load_staging(members, expenses, STAGING_DATABASE)
 
 
 def gold_star_build(spark: SparkSession, root: str) -> DataFrame:
     """Materialise the five Gold tables from Silver, replacing their contents."""
     from spendlake.sources import catalog
 
-    lake = Lake(spark, root)
-    return catalog.build_gold(lake.members(), lake.expenses(), GOLD_DATABASE)
+    members, expenses = stored_silver(spark, root)
+    return catalog.build_gold(members, expenses, GOLD_DATABASE)
 
 
 def gold_views_publish(spark: SparkSession, root: str) -> DataFrame:
