@@ -122,3 +122,112 @@ EXPENSE_ARRAY_ROUNDTRIP_SQL = """SELECT ano_ref, mes_ref, dt_carga,
   row_number() OVER (PARTITION BY ano_ref, mes_ref, dt_carga ORDER BY arrival) - 1 AS position,
   * EXCLUDE (ano_ref, mes_ref, dt_carga, shard, arrival)
 FROM expense_raw"""
+
+
+# --- Dated JSON-array layout -----------------------------------------------------------
+# Existing Bronze trees written one JSON array per entity, period and load day:
+#   <root>/ano=YYYY/mes=MM/dt_carga=YYYY-MM-DD/<name>.json   (expenses)
+#   <root>/dt_carga=YYYY-MM-DD/<name>.json                   (roster)
+# Directory names are parsed from each file's path instead of Spark's partition
+# discovery, so the records' own ``ano`` and ``mes`` fields keep their values.
+
+_DATED_EXPENSE_PATH = r"/ano=([0-9]+)/mes=([0-9]+)/dt_carga=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
+_DATED_ROSTER_PATH = r"/dt_carga=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$"
+
+
+def list_dated_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot files of a dated expense tree: (ano_ref, mes_ref, dt_carga, path, bytes).
+
+    The listing comes from the file system, not from the rows, so a snapshot
+    that is an empty array still appears and can win as the newest one.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(root)
+        .select("path", F.col("length").alias("bytes"))
+    )
+    return files.select(
+        F.regexp_extract("path", _DATED_EXPENSE_PATH, 1).cast("int").alias("ano_ref"),
+        F.regexp_extract("path", _DATED_EXPENSE_PATH, 2).cast("int").alias("mes_ref"),
+        F.regexp_extract("path", _DATED_EXPENSE_PATH, 3).cast("date").alias("dt_carga"),
+        "path",
+        "bytes",
+    ).where(F.col("dt_carga").isNotNull())
+
+
+def newest_dated_snapshot_files(listing: DataFrame) -> list[str]:
+    """Paths of each period's newest snapshot file (a small list: one per period)."""
+    w = Window.partitionBy("ano_ref", "mes_ref")
+    newest = listing.withColumn("_newest", F.max("dt_carga").over(w)).where(F.col("dt_carga") == F.col("_newest"))
+    return [r[0] for r in newest.select("path").collect()]
+
+
+def _read_arrays(spark: SparkSession, paths: list[str], fields: list[str]) -> DataFrame:
+    schema = T.StructType([T.StructField(f, T.StringType(), True) for f in fields])
+    rows = (
+        spark.read.schema(schema)
+        .option("multiLine", "true")
+        .option("mode", "FAILFAST")
+        .option("recursiveFileLookup", "true")
+        .json(paths)
+        .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_id"))
+    )
+    starts = rows.groupBy("_file").agg(F.min("_id").alias("_start"))
+    return rows.join(starts, "_file").withColumn("position", F.col("_id") - F.col("_start"))
+
+
+def read_dated_expense_arrays(spark: SparkSession, root: str, fields: list[str], newest_only: bool = True) -> DataFrame:
+    """Records of a dated expense tree as (ano_ref, mes_ref, dt_carga, arrival, fields...).
+
+    ``arrival`` is the record's 0-based position in its array. With
+    ``newest_only`` only each period's newest snapshot is read; an empty
+    newest snapshot yields no rows for its period. A malformed file fails.
+    """
+    listing = list_dated_snapshots(spark, root)
+    paths = newest_dated_snapshot_files(listing) if newest_only else [r[0] for r in listing.select("path").collect()]
+    if not paths:
+        empty = [T.StructField(c, t) for c, t in zip(SNAPSHOT_COLUMNS, SNAPSHOT_TYPES)]
+        schema = T.StructType(empty + [T.StructField("arrival", T.LongType())] + [T.StructField(f, T.StringType()) for f in fields])
+        return spark.createDataFrame([], schema)
+    rows = _read_arrays(spark, paths, fields)
+    return rows.select(
+        F.regexp_extract("_file", _DATED_EXPENSE_PATH, 1).cast("int").alias("ano_ref"),
+        F.regexp_extract("_file", _DATED_EXPENSE_PATH, 2).cast("int").alias("mes_ref"),
+        F.regexp_extract("_file", _DATED_EXPENSE_PATH, 3).cast("date").alias("dt_carga"),
+        F.col("position").alias("arrival"),
+        *fields,
+    )
+
+
+def dated_snapshot_manifest(listing: DataFrame) -> DataFrame:
+    """Manifest rows for a dated expense tree, one per snapshot file, for the Silver builders."""
+    return listing.select(
+        F.lit(None).cast("bigint").alias("shard"),
+        F.lit("despesas").alias("entity"),
+        "ano_ref",
+        "mes_ref",
+        "dt_carga",
+        F.lit(None).cast("timestamp").alias("started_at"),
+        F.lit(None).cast("timestamp").alias("finished_at"),
+        F.lit(None).cast("bigint").alias("rows_written"),
+        F.array().cast("array<bigint>").alias("failed_members"),
+    ).distinct()
+
+
+def read_dated_roster_arrays(spark: SparkSession, root: str, fields: list[str]) -> DataFrame:
+    """Records of the newest roster file of a dated tree: (dt_carga, arrival, fields...)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .load(root)
+        .select("path", F.regexp_extract("path", _DATED_ROSTER_PATH, 1).cast("date").alias("dt_carga"))
+        .where(F.col("dt_carga").isNotNull())
+    )
+    newest = files.orderBy(F.col("dt_carga").desc()).limit(1).collect()
+    if not newest:
+        raise FileNotFoundError(f"no roster snapshot under {root}")
+    rows = _read_arrays(spark, [newest[0]["path"]], fields)
+    return rows.select(F.lit(newest[0]["dt_carga"]).alias("dt_carga"), F.col("position").alias("arrival"), *fields)
