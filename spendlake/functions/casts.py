@@ -15,6 +15,10 @@ from spendlake.schemas import MONEY
 # corrupt ids above 2**53).
 _WIDE = "decimal(38,10)"
 
+# A plain decimal text with a nonzero digit after the point, e.g. 12.00000000001:
+# never a whole number, even when the wide decimal rounds it to one.
+_FRACTIONAL = r"^\s*[+-]?[0-9]*\.[0-9]*[1-9][0-9]*\s*$"
+
 # Leading ISO calendar date, e.g. the 2026-03-05 of 2026-03-05T23:30:00-03:00.
 _ISO_DATE_PREFIX = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
@@ -26,7 +30,7 @@ def whole_number(col: Column) -> Column:
     range give null.
     """
     wide = col.try_cast(_WIDE)
-    return F.when(wide == F.floor(wide), wide.try_cast("bigint"))
+    return F.when((wide == F.floor(wide)) & ~col.rlike(_FRACTIONAL), wide.try_cast("bigint"))
 
 
 def money(col: Column) -> Column:

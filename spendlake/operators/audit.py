@@ -291,10 +291,13 @@ def period_member_coverage(members: DataFrame, expenses: DataFrame, manifest: Da
 # --- Reference SQL (DuckDB dialect) ---------------------------------------------------
 # Over the raw tables, and over the tables of ``plans.silver`` where a job reads Silver.
 
-_WHOLE_ID_SQL = (
-    "CASE WHEN TRY_CAST(id AS DECIMAL(38,10)) = floor(TRY_CAST(id AS DECIMAL(38,10))) "
-    "THEN TRY_CAST(TRY_CAST(id AS DECIMAL(38,10)) AS BIGINT) END"
-)
+def _whole_id_sql() -> str:
+    from spendlake.plans.silver import _whole_sql
+
+    return _whole_sql("id")
+
+
+_WHOLE_ID_SQL = _whole_id_sql()
 
 LATEST_ROSTER_SNAPSHOT_SQL = f"""WITH r AS (
   SELECT dt_carga, {_WHOLE_ID_SQL} AS id FROM roster_raw

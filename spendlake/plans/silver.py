@@ -65,7 +65,8 @@ LOAD_TS_SQL = "TIMESTAMP '2027-01-01 00:00:00'"
 
 def _whole_sql(c: str) -> str:
     wide = f"TRY_CAST({c} AS DECIMAL(38,10))"
-    return f"CASE WHEN {wide} = floor({wide}) THEN TRY_CAST({wide} AS BIGINT) END"
+    fractional = r"regexp_matches(" + c + r", '^\s*[+-]?[0-9]*\.[0-9]*[1-9][0-9]*\s*$')"
+    return f"CASE WHEN {wide} = floor({wide}) AND NOT {fractional} THEN TRY_CAST({wide} AS BIGINT) END"
 
 
 def _cast_sql(raw: str, kind: str) -> str:
