@@ -7,11 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm import decontaminate, language, pieces, secret_spans, simhash
+from spendlake.llm import decontaminate, language, licenses, nearest, pieces, secret_spans, sharding, simhash, warc
 from spendlake.llm.storage import documents
 from spendlake.sources.tables import read_table
 
 SHINGLE_WORDS, FINGERPRINT_BITS = 4, 4
+SHARDS = 40
 
 
 def tokenizer_model() -> str:
@@ -45,3 +46,30 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts and digest of the fixed patterns, and all spans."""
     docs = documents(spark, folder)
     return secret_spans.span_digests(docs, secret_spans.learn_pair_weights(secret_spans.labelled_strings(docs)))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return nearest.nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder and list the records read back from them."""
+    archives = warc.write_archives(read_table(spark, folder, "pages"), warc.archive_folder(spark))
+    return warc.read_archives(archives, payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
+    )
+
+
+def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts and equal mixtures of sources."""
+    dealt = sharding.mixed_shards(documents(spark, folder), SHARDS)
+    return dealt.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "source"
+    )
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph of the documents that names a licence, with its family."""
+    docs = documents(spark, folder)
+    return licenses.license_notices(docs, licenses.train(docs))
