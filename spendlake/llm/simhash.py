@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.llm.components import connected_components
+from spendlake.llm.dealing import deal_in_pairs
 from spendlake.llm.storage import stored
 
 BITS = 64
@@ -220,25 +221,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int, node_rows: int = 5
     ``node`` (long). The links form the same groups as all close pairs do.
     """
     tries = fingerprints.mapInArrow(_spread(max_bits), "trie_node long, path long, node long")
-    full = (
-        tries.groupBy("trie_node").count().where(F.col("count") > node_rows)
-        .select("trie_node", F.ceil(F.col("count") * 2 / node_rows).cast("int").alias("parts"))
-    )
-    # One row per node of over node_rows rows: at most 1 / node_rows of the table, so it may be broadcast.
-    dealt = tries.join(F.broadcast(full), "trie_node", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    part = F.pmod(F.xxhash64("path"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    cells = (
-        dealt.withColumn("part", part)
-        .select("trie_node", "path", "node", "parts", "part", other.alias("other"))
-        .select(
-            F.when(F.col("parts") == 1, F.col("trie_node"))
-            .otherwise(F.xxhash64("trie_node", F.least("part", "other"), F.greatest("part", "other")))
-            .alias("cell"),
-            "path",
-            "node",
-        )
-    )
+    cells = deal_in_pairs(tries, "trie_node", F.col("path"), F.lit(1), node_rows)
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(_linked(max_bits, node_rows), "a long, b long")
 
 
