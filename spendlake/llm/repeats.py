@@ -37,8 +37,8 @@ FACTOR = 0x9E3779B97F4A7C15
 STRETCH = "gram long, stretch long, doc_id long, start int, stop int"
 
 
-def _window_minima(data: np.ndarray) -> np.ndarray:
-    """For each window of ``LENGTH`` bytes, the smallest hash of its ``GRAM``-byte strings."""
+def _gram_hashes(data: np.ndarray) -> np.ndarray:
+    """The hash of each string of ``GRAM`` bytes."""
     hashes = (data.astype(np.uint64) + np.uint64(1)) * np.uint64(FACTOR)
     width, factor = 1, FACTOR | 1
     while width < GRAM:
@@ -47,7 +47,12 @@ def _window_minima(data: np.ndarray) -> np.ndarray:
         width *= 2
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    hashes ^= hashes >> np.uint64(29)
+    return hashes ^ (hashes >> np.uint64(29))
+
+
+def _window_minima(data: np.ndarray) -> np.ndarray:
+    """For each window of ``LENGTH`` bytes, the smallest hash of its ``GRAM``-byte strings."""
+    hashes = _gram_hashes(data)
     inside, width = LENGTH - GRAM + 1, 1
     while 2 * width <= inside:
         hashes = np.minimum(hashes[:-width], hashes[width:])
@@ -230,6 +235,37 @@ class Shard:
         return owner[new], gone[new] - self.first[owner[new]], gone[last] - self.first[owner[new]] + LENGTH
 
 
+def _may_share(strings: list[bytes]) -> np.ndarray:
+    """Which strings can share a window with another one of the same smallest hash.
+
+    Beside the gram a window has ``LENGTH - GRAM`` bytes, so at least ``GRAM``
+    of them are on one side of it. Both strings then have the same bytes there.
+    """
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    lengths = np.array([len(s) for s in strings])
+    first = np.cumsum(lengths) - lengths
+    owner = np.repeat(np.arange(len(strings)), lengths)[: len(data) - GRAM + 1]
+    hashes = _gram_hashes(data)
+    place = np.arange(len(hashes)) - first[owner]
+    hashes = np.where(place + GRAM <= lengths[owner], hashes, np.uint64(2**64 - 1))
+    smallest = np.minimum.reduceat(hashes, first)
+    at = np.flatnonzero(hashes == smallest[owner])
+    sides = []
+    for offset, allowed in ((-GRAM, place[at] >= GRAM), (GRAM, place[at] + 2 * GRAM <= lengths[owner[at]])):
+        there = at[allowed]
+        sides.append((hashes[there] * np.uint64(3) + hashes[there + offset] + np.uint64(offset > 0), owner[there]))
+    key, who = (np.concatenate(c) for c in zip(*sides))
+    order = np.lexsort((who, key))
+    key, who = key[order], who[order]
+    partner = (key[1:] == key[:-1]) & (who[1:] != who[:-1])
+    # Rows of a key are sorted by string, so a key with two strings has a change somewhere in its run.
+    run = np.cumsum(np.concatenate(([True], key[1:] != key[:-1]))) - 1
+    shared = np.bincount(run[1:], weights=partner, minlength=run[-1] + 1 if len(run) else 0) > 0
+    out = np.zeros(len(strings), bool)
+    out[who[shared[run]]] = True
+    return out
+
+
 def _compare(strings: list[bytes], doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     """doc_id, start, stop of repeated bytes among strings that may share windows."""
     cuts = np.searchsorted(np.cumsum([len(s) for s in strings]), np.arange(SHARD_BYTES, sum(map(len, strings)), SHARD_BYTES))
@@ -254,6 +290,8 @@ def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     size = 0
 
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        if table.num_rows > 1:
+            table = table.filter(pa.array(_may_share(table["bytes"].to_pylist())))
         if table.num_rows > 1:
             yield _compare(table["bytes"].to_pylist(), table["doc_id"].to_numpy(), table["start"].to_numpy())
 
