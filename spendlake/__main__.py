@@ -27,6 +27,9 @@ import sys
 from datetime import datetime, timezone
 
 
+SHOWN_ROWS = 1000
+
+
 def _period(text: str) -> tuple[int, int]:
     year, _, month = text.partition("-")
     return int(year), int(month)
@@ -88,7 +91,7 @@ def main(argv: list[str] | None = None) -> int:
             raw.responses if args.extract else None,
             stages=[s.strip() for s in args.stages.split(",") if s.strip()],
         )
-        report.orderBy("ano_referencia", "mes_referencia").show(1000, truncate=False)
+        report.orderBy("ano_referencia", "mes_referencia").show(max(report.count(), 1), truncate=False)
         failed = report.where("NOT loaded").count()
         return 1 if failed else 0
     from spendlake import jobs
@@ -101,7 +104,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     else:
-        df.show(1000, truncate=False)
+        df.show(SHOWN_ROWS, truncate=False)
+        print(f"Up to {SHOWN_ROWS} rows are shown; --output writes all of them.", file=sys.stderr)
     return 0
 
 

@@ -30,7 +30,9 @@ def whole_number(col: Column) -> Column:
     range give null.
     """
     wide = col.try_cast(_WIDE)
-    return F.when((wide == F.floor(wide)) & ~col.rlike(_FRACTIONAL), wide.try_cast("bigint"))
+    # The wide decimal rounds tiny fractions of exponent texts such as 1e-11 away; a double keeps them.
+    exact = ~col.rlike("[eE]") | (col.try_cast("double") == wide.cast("double"))
+    return F.when((wide == F.floor(wide)) & ~col.rlike(_FRACTIONAL) & exact, wide.try_cast("bigint"))
 
 
 def money(col: Column) -> Column:

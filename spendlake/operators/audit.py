@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions.casts import cast_kind, first_of_month, whole_number
+from spendlake.functions.casts import cast_kind, whole_number
 from spendlake.operators.reports import TOTAL, money_sum
 from spendlake.schemas import EXPENSE_KEY, EXPENSE_RENAMES, EXPENSE_TYPES, PERIOD
 from spendlake.sources.snapshots import EXPENSES_ENTITY, join_null_safe, newest_roster_rows
@@ -192,13 +192,11 @@ def expense_key_collisions(typed: DataFrame) -> DataFrame:
 
 def late_documents(expenses: DataFrame) -> DataFrame:
     """Per period, documents issued before the month they are claimed in."""
-    claimed = first_of_month(F.col("ano"), F.col("mes"))
-    late = F.col("data_documento").isNotNull() & claimed.isNotNull() & (F.col("data_documento") < claimed)
     months_late = (F.col("ano") * 12 + F.col("mes")) - (
         F.year("data_documento").cast("bigint") * 12 + F.month("data_documento")
     )
     return (
-        expenses.where(late)
+        expenses.where(F.col("mes").between(1, 12) & (months_late > 0))
         .groupBy(*PERIOD)
         .agg(
             F.count(F.lit(1)).alias("late_rows"),

@@ -11,13 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.session import checkpoint_dir
 
-def number_rows(df: DataFrame, order: str, name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the row's 1-based rank by ``order`` (``order`` must be unique)."""
+
+def number_rows(df: DataFrame, order: str | list[str], name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the row's 1-based rank by the column or columns of ``order``, which must be unique.
+
+    The ranges are checkpointed, so numbering and counting see the same rows in each.
+    """
+    order = [order] if isinstance(order, str) else order
+    checkpoint_dir(df.sparkSession)
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, F.col(order)).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(F.col(order)))
+        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     )
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

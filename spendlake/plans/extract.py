@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendlake.operators.sequence import number_rows
 from spendlake.schemas import EXPENSE_RAW_FIELDS, MEMBER_RAW_FIELDS
 from spendlake.sources import responses as resp
 from spendlake.sources.bronze import write_records
@@ -62,18 +63,14 @@ MANIFEST_COLUMNS = [
     "failed_members",
 ]
 
-# Arrival order inside a snapshot: request, then page, then position.
-_PAGE_SPAN = 10_000
-_REQUEST_SPAN = 1_000_000_000
-
 
 def expense_bronze_rows(responses: DataFrame, load_day: dt.date, max_pages: int | None = None) -> DataFrame:
     """Bronze rows of the expense requests that did not fail, stamped with ``load_day``."""
-    records = resp.expense_records(responses, max_pages)
-    arrival = F.col("request_id") * F.lit(_REQUEST_SPAN) + F.col("pagina") * F.lit(_PAGE_SPAN) + F.col("position")
+    # Arrival order inside a snapshot: request, then page, then position.
+    records = number_rows(resp.expense_records(responses, max_pages), ["request_id", "pagina", "position"], "arrival")
     return records.select(
         F.lit(-1).cast("bigint").alias("shard"),
-        arrival.alias("arrival"),
+        F.col("arrival").cast("bigint").alias("arrival"),
         "request_id",
         "pagina",
         "position",
@@ -92,7 +89,7 @@ def expense_manifest_rows(responses: DataFrame, load_day: dt.date, started, fini
     failed = resp.failed_requests(responses, max_pages).groupBy("ano_ref", "mes_ref").agg(
         F.array_sort(F.collect_set("member_id")).alias("failed_members")
     )
-    rows = expense_bronze_rows(responses, load_day, max_pages).groupBy("ano_ref", "mes_ref").agg(
+    rows = resp.expense_records(responses, max_pages).groupBy("ano_ref", "mes_ref").agg(
         F.count(F.lit(1)).alias("rows_written")
     )
     out = periods.join(failed, ["ano_ref", "mes_ref"], "left").join(rows, ["ano_ref", "mes_ref"], "left")
@@ -110,11 +107,11 @@ def expense_manifest_rows(responses: DataFrame, load_day: dt.date, started, fini
 
 
 def write_manifest(rows: DataFrame, root: str) -> None:
-    """Add or replace manifest rows, one partition per entity and load day."""
+    """Add or replace manifest rows, one partition per entity, load day and period."""
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("entity", "dt_carga")
+        .partitionBy("entity", "dt_carga", "ano_ref", "mes_ref")
         .parquet(root)
     )
 

@@ -38,6 +38,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -200,20 +201,21 @@ def run_silver(spark: SparkSession, cfg: Refresh) -> None:
     lake.clustered(candidate, PERIOD).write.mode("overwrite").partitionBy(*PERIOD).parquet(
         cfg.path("_work", "candidate")
     )
-    candidate = spark.read.parquet(cfg.path("_work", "candidate"))
+    # The schema is given, as a period without rows leaves no file to take it from.
+    candidate = spark.read.schema(candidate.schema).parquet(cfg.path("_work", "candidate"))
     listed = manifest.where(F.col("entity") == EXPENSES_ENTITY).select("ano_ref", "mes_ref").distinct()
     report = quality.expense_report(candidate, quality.requested_periods(listed, periods, spark))
-    report.write.mode("overwrite").parquet(cfg.path("_state", "gate", "despesas"))
-    member_report.write.mode("overwrite").parquet(cfg.path("_state", "gate", "deputados"))
+    report.write.mode("overwrite").parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "despesas"))
+    member_report.write.mode("overwrite").parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "deputados"))
     newest = (
         manifest.where(F.col("entity") == EXPENSES_ENTITY)
         .groupBy(F.col("ano_ref").cast("bigint").alias("ano_referencia"), F.col("mes_ref").cast("bigint").alias("mes_referencia"))
         .agg(F.max("dt_carga").alias("dt_carga"))
     )
     sizes = candidate.groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("silver_rows"))
-    newest.join(sizes, PERIOD, "left").write.mode("overwrite").parquet(cfg.path("_state", "periods"))
+    newest.join(sizes, PERIOD, "left").write.mode("overwrite").parquet(cfg.path("_state", f"run={cfg.run_id}", "periods"))
 
-    member_failures = quality.failed_error_rules(spark.read.parquet(cfg.path("_state", "gate", "deputados"))).collect()
+    member_failures = quality.failed_error_rules(spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "deputados"))).collect()
     if member_failures:
         return
     lake.write_silver_members(members, cfg.path("silver", "deputados"))
@@ -224,31 +226,44 @@ def run_silver(spark: SparkSession, cfg: Refresh) -> None:
 
 
 def _passing_periods(spark: SparkSession, cfg: Refresh) -> list[Period]:
-    gate = spark.read.parquet(cfg.path("_state", "gate", "despesas"))
+    gate = spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "despesas"))
     failed = quality.failed_error_rules(gate).select(*PERIOD).distinct()
     ok = gate.select(*PERIOD).distinct().join(failed, PERIOD, "left_anti").collect()
     return sort_periods(as_period(r[0], r[1]) for r in ok)
 
 
 def stored_silver(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFrame]:
-    members = spark.read.parquet(cfg.path("silver", "deputados"))
-    expenses = spark.read.parquet(cfg.path("silver", "despesas"))
-    return members, expenses
+    """Silver members and expenses; a table that no period has reached yet is empty."""
+    roster, expenses, manifest = bronze_tables(spark, cfg)
+    schemas = {
+        "deputados": silver.silver_members(roster, cfg.load_ts).schema,
+        "despesas": silver.silver_expenses(expenses, manifest, cfg.load_ts).schema,
+    }
+
+    def stored(name: str) -> DataFrame:
+        try:
+            return spark.read.schema(schemas[name]).parquet(cfg.path("silver", name))
+        except AnalysisException as err:
+            if not is_missing_path(err):
+                raise
+            return spark.createDataFrame([], schemas[name])
+
+    return stored("deputados"), stored("despesas")
 
 
 # --- report --------------------------------------------------------------------------------
 
 def refresh_report(spark: SparkSession, cfg: Refresh) -> DataFrame:
     """Per requested period: newest snapshot, candidate rows, failed error rules, loaded."""
-    gate = spark.read.parquet(cfg.path("_state", "gate", "despesas"))
-    members = spark.read.parquet(cfg.path("_state", "gate", "deputados"))
+    gate = spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "despesas"))
+    members = spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "deputados"))
     member_failed = quality.failed_error_rules(members).agg(F.collect_set("rule").alias("_member_rules"))
     failed = (
         quality.failed_error_rules(gate)
         .groupBy(*PERIOD)
         .agg(F.collect_set("rule").alias("_rules"))
     )
-    periods = spark.read.parquet(cfg.path("_state", "periods"))
+    periods = spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "periods"))
     base = gate.select(*PERIOD).distinct()
     out = join_null_safe(join_null_safe(base, periods, PERIOD, "left"), failed, PERIOD, "left").join(
         F.broadcast(member_failed), how="left_outer", on=F.lit(True)
@@ -296,7 +311,7 @@ def refresh_periods(
         elif stage == "silver":
             run_silver(spark, cfg)
         elif stage in ("staging", "gold", "views"):
-            if quality.failed_error_rules(spark.read.parquet(cfg.path("_state", "gate", "deputados"))).collect():
+            if quality.failed_error_rules(spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "deputados"))).collect():
                 _mark(spark, cfg, stage)
                 continue
             members, expenses = stored_silver(spark, cfg)

@@ -39,6 +39,7 @@ from spendlake.session import is_missing_path
 from spendlake.operators.cleanse import typed_expenses
 from spendlake.sources.lake import clustered, partition_path
 from spendlake.sources.snapshots import EXPENSES_ENTITY, as_period, period_filter, sort_periods
+from spendlake.sources.tables import table_path
 
 SNAPSHOT = ["ano_ref", "mes_ref", "dt_carga"]
 
@@ -202,8 +203,9 @@ def run_upsert(
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files named ``name.parquet`` (or under it) in a landing folder."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream the table ``name.parquet`` of a landing folder, a file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # As a pattern, the path may be a single file too.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))

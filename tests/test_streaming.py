@@ -1,5 +1,7 @@
 """Streaming upsert, trend and response extraction over several micro-batches and a restart."""
 
+import os
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ def _land(df, folder, name, key, parts):
 
 
 def _files(spark, src, dst_folder, name, parts):
+    os.makedirs(dst_folder, exist_ok=True)
     """Landing folder holding one Parquet file per part, oldest snapshots first."""
     import glob
-    import os
     import shutil
 
     import time
@@ -38,9 +40,9 @@ def test_upsert_over_many_batches_with_restart(spark, raw_root, scratch):
     raw = jobs.RawTables(spark, raw_root)
     staging = f"{scratch}/parts"
     landing = f"{scratch}/landing"
-    import os
 
-    os.makedirs(landing)
+    for name in ("expense_raw", "snapshot_manifest"):
+        os.makedirs(f"{landing}/{name}.parquet")
     # Late rows: each period's oldest snapshot arrives again after everything else.
     _land(raw.expenses, staging, "expense_raw", "dt_carga", 5)
     _land(raw.manifest, staging, "snapshot_manifest", "dt_carga", 5)
@@ -53,9 +55,9 @@ def test_upsert_over_many_batches_with_restart(spark, raw_root, scratch):
         m = stream_table(spark, landing, "snapshot_manifest", schema_m, files_per_batch=1)
         run_upsert(e, m, state, ckpt).awaitTermination()
 
-    _files(spark, staging, landing, "expense_raw", 5)
+    _files(spark, staging, f"{landing}/expense_raw.parquet", "expense_raw", 5)
     run()  # the manifest has not arrived yet: stop here, then resume with it
-    _files(spark, staging, landing, "snapshot_manifest", 5)
+    _files(spark, staging, f"{landing}/snapshot_manifest.parquet", "snapshot_manifest", 5)
     oldest = raw.expenses.join(
         raw.manifest.groupBy("ano_ref", "mes_ref").agg(F.min("dt_carga").alias("dt_carga")),
         ["ano_ref", "mes_ref", "dt_carga"],
@@ -78,13 +80,13 @@ def test_upsert_over_many_batches_with_restart(spark, raw_root, scratch):
 
 def test_response_stream_emits_each_request_once(spark, raw_root, scratch):
     raw = jobs.RawTables(spark, raw_root)
-    import os
 
     staging = f"{scratch}/parts"
     landing = f"{scratch}/landing"
-    os.makedirs(landing)
+    for name in ("expense_raw", "snapshot_manifest"):
+        os.makedirs(f"{landing}/{name}.parquet")
     _land(raw.responses, staging, "api_responses", "response_id", 6)
-    _files(spark, staging, landing, "api_responses", 6)
+    _files(spark, staging, f"{landing}/api_responses.parquet", "api_responses", 6)
     state = ResponseExtraction(f"{scratch}/state")
     stream = stream_table(spark, landing, "api_responses", raw.responses.schema, files_per_batch=1)
     run_extraction(stream, state, f"{scratch}/ckpt").awaitTermination()
