@@ -172,7 +172,7 @@ def identify(texts: list[str | None], model: LanguageModel) -> pd.DataFrame:
         best = bits.argmin(axis=1)
         ranked = np.sort(bits, axis=1)
         lowest = ranked[:, 0]
-        score = 1 - lowest / ranked[:, 1] if len(model.languages) > 1 else np.ones(len(part))
+        score = 1 - lowest / np.maximum(ranked[:, 1], 1e-9) if len(model.languages) > 1 else np.ones(len(part))
         known = letters > 0
         out.append(
             pd.DataFrame(
