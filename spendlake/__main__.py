@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
     if args.command == "refresh":
-        from spendlake.plans.refresh import Refresh, refresh_periods
+        from spendlake.plans.refresh import Refresh, enforce_member_gate, refresh_periods, stage_done
         from spendlake.sources.tables import RawTables
 
         load_ts = datetime.fromisoformat(args.load_ts) if args.load_ts else datetime.now(timezone.utc)
@@ -92,6 +92,8 @@ def main(argv: list[str] | None = None) -> int:
             stages=[s.strip() for s in args.stages.split(",") if s.strip()],
         )
         report.orderBy("ano_referencia", "mes_referencia").show(max(report.count(), 1), truncate=False)
+        if stage_done(spark, cfg, "silver"):
+            enforce_member_gate(spark, cfg)
         failed = report.where("NOT loaded").count()
         return 1 if failed else 0
     from spendlake import jobs

@@ -245,8 +245,10 @@ def quality_report_expenses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_expense_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Silver expense rows breaking a row-level error rule, with their reasons."""
-    return quality.quarantine_expense_rows(Lake(spark, root).expenses())
+    """Store the Silver expense rows breaking a row-level error rule, with their reasons, apart from Silver."""
+    from spendlake.session import run_folder
+
+    return quality.write_quarantine(Lake(spark, root).expenses(), run_folder(spark, "quarantine"))
 
 
 # --- Extraction from captured API responses ---------------------------------------------

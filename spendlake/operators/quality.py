@@ -216,6 +216,13 @@ def quarantine_expense_rows(expenses: DataFrame) -> DataFrame:
     )
 
 
+def write_quarantine(expenses: DataFrame, path: str) -> DataFrame:
+    """Store the rows that ``quarantine_expense_rows`` sets aside under ``path`` and return them read back."""
+    broken = quarantine_expense_rows(expenses)
+    broken.write.mode("overwrite").parquet(path)
+    return expenses.sparkSession.read.schema(broken.schema).parquet(path)
+
+
 # --- Reference SQL (DuckDB dialect), over the tables of ``plans.silver`` -------------
 
 QUALITY_REPORT_MEMBERS_SQL = """WITH s AS (

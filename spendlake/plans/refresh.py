@@ -19,10 +19,13 @@ Stages:
     table; the expense suite runs per period on the candidate *before*
     Silver is touched, and only periods passing every error rule replace
     their Silver partition. A failed period leaves Silver as it was.
+    Rows that break a row rule are stored under ``<lake>/quarantine``.
 ``staging``
-    Silver is loaded into the staging tables (truncate).
+    The periods of Silver that changed since the last load replace their
+    part of the staging tables.
 ``gold``
-    The star schema is rebuilt from Silver.
+    The dimensions are rebuilt from Silver; in the fact, only changed
+    periods are replaced.
 ``views``
     The seven views are published over Gold.
 
@@ -34,6 +37,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -66,6 +70,9 @@ REPORT_SCHEMA = (
     "failed_rules array<string>, loaded boolean"
 )
 
+VERSION_SCHEMA = "layer string, ano_referencia bigint, mes_referencia bigint, version bigint"
+
+
 @dataclass
 class Refresh:
     """Parameters of one refresh; equal parameters resume the same run."""
@@ -116,6 +123,39 @@ def _mark(spark: SparkSession, cfg: Refresh, stage: str) -> None:
     )
 
 
+# --- versions of stored periods --------------------------------------------------------
+# Every write of a Silver period gets a version. Staging and Gold log the version they
+# took over, so that each load replaces exactly the periods that are behind.
+
+def _log_versions(spark: SparkSession, cfg: Refresh, layer: str, versions: dict[Period, int]) -> None:
+    rows = [(layer, *period, version) for period, version in versions.items()]
+    spark.createDataFrame(rows, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(cfg.path("_state", "versions"))
+
+
+def _versions(spark: SparkSession, cfg: Refresh, layer: str) -> dict[Period, int]:
+    """Version of each period that a layer holds; empty before its first write."""
+    try:
+        log = spark.read.schema(VERSION_SCHEMA).parquet(cfg.path("_state", "versions"))
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return {}
+    newest = log.where(F.col("layer") == layer).groupBy(*PERIOD).agg(F.max("version"))
+    return {as_period(r[0], r[1]): r[2] for r in newest.collect()}
+
+
+def _load_changed(spark: SparkSession, cfg: Refresh, load, database: str, table: str) -> None:
+    """Call ``load`` for the periods of ``table`` that are behind Silver; for all where it is new."""
+    layer = f"{database}.{table}"
+    current, held = _versions(spark, cfg, "silver"), _versions(spark, cfg, layer)
+    periods = None
+    if held and spark.catalog.tableExists(catalog.qualified(database, table)):
+        periods = [p for p, version in current.items() if version > held.get(p, 0)]
+    members, expenses = stored_silver(spark, cfg)
+    load(members, expenses, database, periods=periods)
+    _log_versions(spark, cfg, layer, current)
+
+
 # --- bronze ----------------------------------------------------------------------------
 
 def _requested_periods(spark: SparkSession, manifest: DataFrame, periods) -> list[Period]:
@@ -205,6 +245,7 @@ def run_silver(spark: SparkSession, cfg: Refresh) -> None:
     candidate = spark.read.schema(candidate.schema).parquet(cfg.path("_work", "candidate"))
     listed = manifest.where(F.col("entity") == EXPENSES_ENTITY).select("ano_ref", "mes_ref").distinct()
     report = quality.expense_report(candidate, quality.requested_periods(listed, periods, spark))
+    quality.write_quarantine(candidate, cfg.path("quarantine", "despesas", f"run={cfg.run_id}"))
     report.write.mode("overwrite").parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "despesas"))
     member_report.write.mode("overwrite").parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "deputados"))
     newest = (
@@ -223,6 +264,7 @@ def run_silver(spark: SparkSession, cfg: Refresh) -> None:
     if passing:
         keep = candidate.where(period_filter(passing, *PERIOD))
         lake.write_silver_expenses(keep, cfg.path("silver", "despesas"))
+        _log_versions(spark, cfg, "silver", dict.fromkeys(passing, time.time_ns()))
 
 
 def _passing_periods(spark: SparkSession, cfg: Refresh) -> list[Period]:
@@ -251,6 +293,14 @@ def stored_silver(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFra
     return stored("deputados"), stored("despesas")
 
 
+def enforce_member_gate(spark: SparkSession, cfg: Refresh) -> None:
+    """Raise for the first member rule that failed in this run, which then loaded nothing."""
+    try:
+        quality.enforce(spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "deputados")), "deputados")
+    except quality.QualityGateError as err:
+        raise MemberGateError(str(err)) from err
+
+
 # --- report --------------------------------------------------------------------------------
 
 def refresh_report(spark: SparkSession, cfg: Refresh) -> DataFrame:
@@ -314,11 +364,10 @@ def refresh_periods(
             if quality.failed_error_rules(spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "deputados"))).collect():
                 _mark(spark, cfg, stage)
                 continue
-            members, expenses = stored_silver(spark, cfg)
             if stage == "staging":
-                catalog.load_staging(members, expenses, cfg.staging_database or cfg.database).collect()
+                _load_changed(spark, cfg, catalog.load_staging, cfg.staging_database or cfg.database, catalog.STAGING_EXPENSES)
             elif stage == "gold":
-                catalog.build_gold(members, expenses, cfg.database).collect()
+                _load_changed(spark, cfg, catalog.build_gold, cfg.database, "fato_despesas")
             else:
                 catalog.publish_views(spark, cfg.database).collect()
         _mark(spark, cfg, stage)

@@ -1,8 +1,8 @@
 """Catalog tables: staging copies of Silver, the Gold star schema and its views.
 
-Everything lives in one database named by the caller. Tables are written
-with ``saveAsTable`` (replace by default) into a fresh folder per write, the
-fact partitioned by reference period; views are permanent ``CREATE OR REPLACE VIEW`` definitions, so they
+Everything lives in one database named by the caller. A table's first write
+takes a fresh folder; later writes replace its contents in place, all of them
+or only given reference periods of a table partitioned by them. Views are permanent ``CREATE OR REPLACE VIEW`` definitions, so they
 stay unmaterialised and read the tables each time they are queried. The
 row-count results are lazy DataFrames over the stored tables.
 """
@@ -10,6 +10,7 @@ row-count results are lazy DataFrames over the stored tables.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from spendlake.operators import star
 from spendlake.sources.lake import clustered
 from spendlake.schemas import GOLD_TABLES, GOLD_VIEWS, PERIOD
+from spendlake.sources.snapshots import Period, period_filter
 
 STAGING_MEMBERS = "deputados"
 STAGING_EXPENSES = "despesas"
@@ -26,6 +28,8 @@ TRUNCATE = "truncate"
 APPEND = "append"
 EMPTY_ONLY = "empty_only"
 
+PARTITION_OVERWRITE = "spark.sql.sources.partitionOverwriteMode"
+
 
 class TargetNotEmptyError(RuntimeError):
     """An ``empty_only`` load found rows already in its target table."""
@@ -44,22 +48,39 @@ def _table_has_rows(spark: SparkSession, name: str) -> bool:
 
 
 def table_location(spark: SparkSession, database: str, table: str) -> str:
-    """A fresh folder for one write of a table, under the session's warehouse.
+    """A fresh folder for a new table, under the session's warehouse.
 
-    Each replacing write gets its own folder, so a table is never created
-    over files left by an earlier session (which Spark refuses for managed
-    tables) and the previous contents are never deleted by the write.
+    A table is thus never created over files left by an earlier session,
+    which Spark refuses for managed tables.
     """
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{warehouse}/spendlake_tables/{database}/{table}/{uuid.uuid4().hex}"
 
 
-def _save(df: DataFrame, database: str, table: str, mode: str, partition_by: list[str] | None = None) -> None:
-    """Write a catalog table: append into it, or replace it with a new folder."""
+def _same_columns(spark: SparkSession, name: str, df: DataFrame) -> bool:
+    return spark.catalog.tableExists(name) and dict(spark.table(name).dtypes) == dict(df.dtypes)
+
+
+def _save(
+    df: DataFrame, database: str, table: str, mode: str, partition_by: list[str] | None = None, only_present: bool = False
+) -> None:
+    """Write a catalog table: append to it, or replace its contents.
+
+    With ``only_present``, the partitions that ``df`` has rows for are
+    replaced and the files of all others stay.
+    """
     spark = df.sparkSession
     name = qualified(database, table)
     if partition_by:
         df = clustered(df, partition_by)
+    if mode == "overwrite" and _same_columns(spark, name, df):
+        before = spark.conf.get(PARTITION_OVERWRITE)
+        spark.conf.set(PARTITION_OVERWRITE, "dynamic" if only_present else "static")
+        try:
+            df.select(spark.table(name).columns).write.insertInto(name, overwrite=True)
+        finally:
+            spark.conf.set(PARTITION_OVERWRITE, before)
+        return
     writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -68,15 +89,19 @@ def _save(df: DataFrame, database: str, table: str, mode: str, partition_by: lis
     writer.mode(mode).saveAsTable(name)
 
 
-def load_staging(members: DataFrame, expenses: DataFrame, database: str, mode: str = TRUNCATE) -> DataFrame:
+def load_staging(
+    members: DataFrame, expenses: DataFrame, database: str, mode: str = TRUNCATE, periods: Iterable[Period] | None = None
+) -> DataFrame:
     """Load Silver members and expenses into the staging tables ``deputados`` and ``despesas``.
 
     ``truncate`` replaces the contents, ``append`` adds rows, ``empty_only``
-    refuses to load into a table that already holds rows. Returns
+    refuses to load into a table that already holds rows. With ``periods``,
+    ``truncate`` replaces only those periods of ``despesas``. Returns
     (table_name, rows, columns) read back from the tables.
     """
     spark = members.sparkSession
     ensure_database(spark, database)
+    expenses = expenses.where(period_filter(periods, *PERIOD))
     targets = [(STAGING_MEMBERS, members, None), (STAGING_EXPENSES, expenses, PERIOD)]
     if mode == EMPTY_ONLY:
         for name, _, _ in targets:
@@ -84,7 +109,7 @@ def load_staging(members: DataFrame, expenses: DataFrame, database: str, mode: s
                 raise TargetNotEmptyError(f"{database}.{name} already holds rows")
     write_mode = {TRUNCATE: "overwrite", APPEND: "append", EMPTY_ONLY: "overwrite"}[mode]
     for name, df, parts in targets:
-        _save(df, database, name, write_mode, parts)
+        _save(df, database, name, write_mode, parts, only_present=parts is not None and periods is not None)
     return table_counts(spark, database, [STAGING_MEMBERS, STAGING_EXPENSES], with_columns=True)
 
 
@@ -101,11 +126,12 @@ def table_counts(spark: SparkSession, database: str, names: list[str], label: st
     return reduce(DataFrame.unionByName, parts)
 
 
-def build_gold(members: DataFrame, expenses: DataFrame, database: str) -> DataFrame:
+def build_gold(members: DataFrame, expenses: DataFrame, database: str, periods: Iterable[Period] | None = None) -> DataFrame:
     """Materialise the five Gold tables in ``database``, replacing their contents.
 
-    ``fato_despesas`` is partitioned by reference period. Returns
-    (table_name, rows) of the written tables.
+    ``fato_despesas`` is partitioned by reference period; with ``periods``,
+    only those are replaced in it, while the dimensions always follow all of
+    ``expenses``. Returns (table_name, rows) of the written tables.
     """
     spark = members.sparkSession
     ensure_database(spark, database)
@@ -114,11 +140,11 @@ def build_gold(members: DataFrame, expenses: DataFrame, database: str) -> DataFr
         "dim_partido": (star.dim_party(members), None),
         "dim_fornecedor": (star.dim_supplier(expenses), None),
         "dim_tipo_despesa": (star.dim_category(expenses), None),
-        "fato_despesas": (star.fact_expenses(expenses), PERIOD),
+        "fato_despesas": (star.fact_expenses(expenses.where(period_filter(periods, *PERIOD))), PERIOD),
     }
     for name in GOLD_TABLES:
         df, parts = tables[name]
-        _save(df, database, name, "overwrite", parts)
+        _save(df, database, name, "overwrite", parts, only_present=parts is not None and periods is not None)
     return table_counts(spark, database, GOLD_TABLES)
 
 

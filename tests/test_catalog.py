@@ -65,3 +65,15 @@ def test_gold_builds_over_files_left_by_an_earlier_session(spark, lake):
     counts = {r["table_name"]: r["rows"] for r in catalog.build_gold(lake.members(), lake.expenses(), db).collect()}
     assert counts["dim_deputado"] == lake.members().count()
     assert os.path.exists(os.path.join(stale, "part-0.parquet"))
+
+
+def test_repeated_builds_keep_one_copy_of_each_table(spark, lake):
+    from pathlib import Path
+
+    db = "test_one_copy"
+    folder = Path(spark.conf.get("spark.sql.warehouse.dir").replace("file:", "")) / "spendlake_tables" / db
+    sizes = []
+    for _ in range(2):
+        catalog.build_gold(lake.members(), lake.expenses(), db)
+        sizes.append(sum(f.stat().st_size for f in folder.rglob("*.parquet")))
+    assert sizes[1] < 1.2 * sizes[0]

@@ -1,5 +1,7 @@
 """End-to-end refresh: gate before Silver, failed periods untouched, reruns and resumes."""
 
+from collections import defaultdict
+
 import pytest
 
 from spendlake import jobs
@@ -80,3 +82,50 @@ def test_refresh_with_extraction_makes_the_load_day_snapshot_newest(spark, raw_r
     extracted = resp.extract_expense_responses(raw.responses).where((F.col("ano_ref") == y) & (F.col("mes_ref") == m))
     keys = extracted.select("idDeputado", "ano", "mes", "codDocumento", "codLote", "parcela").distinct().count()
     assert row["silver_rows"] == keys
+
+
+def _files_by_period(spark, table):
+    from pyspark.sql import functions as F
+
+    files = defaultdict(set)
+    for year, month, file in spark.table(table).select(*PERIOD, F.input_file_name()).distinct().collect():
+        files[year, month].add(file)
+    return files
+
+
+def test_refreshing_one_period_rewrites_only_its_files(spark, raw_root, scratch):
+    raw = jobs.RawTables(spark, raw_root)
+    cfg = _cfg(spark, scratch, "t_one_period", [(2023, 9), (2023, 10), (2023, 11)])
+    tables = ["t_one_period.fato_despesas", "t_one_period_staging.despesas"]
+    refresh.refresh_periods(spark, cfg, raw.roster, raw.expenses, raw.manifest)
+    before = {t: _files_by_period(spark, t) for t in tables}
+    rows = {t: spark.table(t).collect() for t in tables}
+    again = refresh.Refresh(**{**cfg.__dict__, "periods": [(2023, 9)]})
+    refresh.refresh_periods(spark, again, raw.roster, raw.expenses, raw.manifest)
+    for t in tables:
+        after = _files_by_period(spark, t)
+        assert after.keys() == before[t].keys()
+        assert len(after) > 1
+        assert {p for p in after if after[p] != before[t][p]} == {(2023, 9)}
+        assert_same_rows(spark.table(t).collect(), rows[t])
+
+
+def test_failed_member_rule_stops_the_load_and_is_named(spark, raw_root, scratch):
+    from pyspark.sql import functions as F
+
+    raw = jobs.RawTables(spark, raw_root)
+    cfg = _cfg(spark, scratch, "t_member_gate", [(2023, 9)])
+    nameless = raw.roster.withColumn("nome", F.lit(None).cast("string"))
+    report = refresh.refresh_periods(spark, cfg, nameless, raw.expenses, raw.manifest).first()
+    assert report["loaded"] is False and report["failed_rules"] == ["not_null"]
+    assert not spark.catalog.tableExists("t_member_gate.fato_despesas")
+    with pytest.raises(refresh.MemberGateError, match="not_null column nome_deputado"):
+        refresh.enforce_member_gate(spark, cfg)
+
+
+def test_broken_rows_are_stored_apart_from_silver(spark, raw_root, scratch):
+    raw = jobs.RawTables(spark, raw_root)
+    cfg = _cfg(spark, scratch, "t_quarantine", [(2023, 8)])  # its newest snapshot carries a null category
+    refresh.refresh_periods(spark, cfg, raw.roster, raw.expenses, raw.manifest, stages=["bronze", "silver"])
+    stored = spark.read.parquet(cfg.path("quarantine", "despesas"))
+    assert stored.where("array_contains(reasons, 'null_tipo_despesa')").count() > 0
