@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOUND = "query_id long, vec_id long, score double"
+PAIRS = 65_536
 
 
 @dataclass
@@ -129,33 +130,45 @@ class QueryBlock:
 
 
 def rank_leaves(forest: Forest, block: QueryBlock, ids: np.ndarray, vectors: np.ndarray, best, k: int):
-    """Merge the vectors that share a leaf with a query into ``best``, its rows (query, vec_id, score) so far."""
+    """Merge the vectors that share a leaf with a query into ``best``, its rows (query, vec_id, score) so far.
+
+    Pairs are scored at most about ``PAIRS`` at a time, and those that cannot
+    be among a query's k best go at once, so memory does not grow with a leaf.
+    """
     leaves = forest.leaves(vectors)
     slack = 1e-9 * forest.longest**2  # a matrix product may round a score otherwise than a single product
-    for tree in range(leaves.shape[1]):
+
+    def lowest_kept(best) -> np.ndarray:
+        """Each query's k-th best score so far."""
         lowest = np.full(len(block.ids), -np.inf)
-        last = np.flatnonzero(np.bincount(best[0], minlength=len(block.ids)) == k)
-        lowest[last] = best[2][np.searchsorted(best[0], last, "right") - 1]
+        full = np.flatnonzero(np.bincount(best[0], minlength=len(block.ids)) == k)
+        lowest[full] = best[2][np.searchsorted(best[0], full, "right") - 1]
+        return lowest
+
+    def merged(best, pairs):
+        query, row = (np.concatenate(p) for p in zip(*pairs))
+        other = block.ids[query] != ids[row]
+        query, row = query[other], row[other]
+        score = (block.vectors[query] * vectors[row]).sum(axis=1)
+        return _best(tuple(np.concatenate(p) for p in zip(best, (query, ids[row], score))), k)
+
+    lowest, pairs, waiting = lowest_kept(best), [], 0
+    for tree in range(leaves.shape[1]):
         order = np.argsort(leaves[:, tree], kind="stable")
         cuts = np.flatnonzero(np.diff(leaves[order, tree])) + 1
-        pairs = []
         for rows in np.split(order, cuts):
-            queries = block.at_leaf[leaves[rows[0], tree]]
-            if not len(queries):
-                continue
-            scores = block.vectors[queries] @ vectors[rows].T
-            limit = lowest[queries]
-            if len(rows) > k + 1:  # the query itself may be among them
-                limit = np.maximum(limit, np.partition(scores, -k - 1, axis=1)[:, -k - 1])
-            q, r = np.nonzero(scores >= limit[:, None] - slack)
-            pairs.append((queries[q], rows[r]))
-        if pairs:
-            query, row = (np.concatenate(p) for p in zip(*pairs))
-            other = block.ids[query] != ids[row]
-            query, row = query[other], row[other]
-            score = (block.vectors[query] * vectors[row]).sum(axis=1)
-            best = _best(tuple(np.concatenate(p) for p in zip(best, (query, ids[row], score))), k)
-    return best
+            at_leaf = block.at_leaf[leaves[rows[0], tree]]
+            step = max(PAIRS // len(rows), 1)
+            for start in range(0, len(at_leaf), step):
+                queries = at_leaf[start : start + step]
+                scores = block.vectors[queries] @ vectors[rows].T
+                q, r = np.nonzero(scores >= lowest[queries, None] - slack)
+                pairs.append((queries[q], rows[r]))
+                waiting += len(q)
+                if waiting >= PAIRS:
+                    best = merged(best, pairs)
+                    lowest, pairs, waiting = lowest_kept(best), [], 0
+    return merged(best, pairs) if pairs else best
 
 
 def usable(vector: Column) -> Column:
