@@ -17,9 +17,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.operators import audit, changes, quality, reports, star
+from spendlake.operators import audit, changes, dashboard, quality, reports, star
 from spendlake.plans import silver
-from spendlake.sources import responses
+from spendlake.sources import fields, responses
 from spendlake.sources.snapshots import expense_snapshot_list, newest_expense_rows
 from spendlake.sources.tables import RawTables
 
@@ -278,6 +278,11 @@ def request_pagination_audit(spark: SparkSession, root: str) -> DataFrame:
     return responses.request_pagination_audit(RawTables(spark, root).responses)
 
 
+def response_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fields that the API sends against those expected: presence, nulls and JSON types."""
+    return fields.response_field_profile(RawTables(spark, root).responses)
+
+
 # --- Bronze --------------------------------------------------------------------------------
 
 def bronze_json_array_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -471,6 +476,8 @@ def publish_layers(spark: SparkSession, root: str) -> DataFrame:
 
 supplier_concentration = _fact_report(reports.supplier_concentration)
 spend_by_member_category = _member_report(reports.spend_by_member_category)
+dashboard_cube = _member_report(dashboard.dashboard_cube)
+member_spend_outliers = _member_report(dashboard.member_spend_outliers)
 
 
 def duplicate_document_claims(spark: SparkSession, root: str) -> DataFrame:

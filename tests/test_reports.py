@@ -3,7 +3,7 @@
 import pytest
 
 from spendlake import jobs
-from spendlake.operators import reports, star
+from spendlake.operators import dashboard, reports, star
 from spendlake.plans import silver
 from spendlake.plans.silver import with_silver_sql
 
@@ -41,6 +41,8 @@ CASES = [
     (jobs.top_suppliers_per_member, with_silver_sql(reports.TOP_SUPPLIERS_PER_MEMBER_SQL), False),
     (jobs.supplier_concentration, with_silver_sql(reports.SUPPLIER_CONCENTRATION_SQL), False),
     (jobs.spend_by_member_category, with_silver_sql(reports.SPEND_BY_MEMBER_CATEGORY_SQL), False),
+    (jobs.dashboard_cube, with_silver_sql(dashboard.DASHBOARD_CUBE_SQL), False),
+    (jobs.member_spend_outliers, with_silver_sql(dashboard.MEMBER_SPEND_OUTLIERS_SQL), False),
 ]
 
 
