@@ -283,6 +283,16 @@ def response_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return fields.response_field_profile(RawTables(spark, root).responses)
 
 
+def resume_extraction_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Store what each extraction run fetched, and report how every roster member of it ended."""
+    from spendlake.plans import runs
+    from spendlake.session import run_folder
+
+    attempts = RawTables(spark, root).runs
+    runs.store_fetched_members(attempts, run_folder(spark, "runs"))
+    return runs.run_member_states(attempts)
+
+
 # --- Bronze --------------------------------------------------------------------------------
 
 def bronze_json_array_roundtrip(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ ROSTER_RAW = "roster_raw"
 EXPENSE_RAW = "expense_raw"
 SNAPSHOT_MANIFEST = "snapshot_manifest"
 API_RESPONSES = "api_responses"
+RUN_RESPONSES = "run_responses"
 
 
 def table_path(root: str, name: str) -> str:
@@ -45,3 +46,7 @@ class RawTables:
     @property
     def responses(self) -> DataFrame:
         return read_table(self.spark, self.root, API_RESPONSES)
+
+    @property
+    def runs(self) -> DataFrame:
+        return read_table(self.spark, self.root, RUN_RESPONSES)
