@@ -30,3 +30,10 @@ def test_field_profile_counts_types_and_nulls(spark):
     assert found["despesas", "novo"] == (False, 4, 3, 0, ["array", "boolean", "object"])
     assert found["despesas", "mes"] == (True, 4, 0, 0, [])
     assert found["deputados", "id"] == (True, 0, 0, 0, [])
+
+
+def test_a_broken_body_fails_its_request(spark):
+    log = attempts(spark, (1, 200, '{"dados": [{"ano": 1}]}'), (2, 200, "<html>"))
+    assert resp.extract_expense_responses(log).count() == 0
+    assert [r.pagina for r in resp.failed_requests(log).collect()] == [2]
+    assert {r.succeeded for r in resp.page_retry_outcomes(log).collect()} == {True}
