@@ -265,7 +265,7 @@ def extract_roster_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def failed_member_fetches(spark: SparkSession, root: str) -> DataFrame:
     """Expense requests that failed after all retries, to fetch again."""
-    return responses.failed_requests(RawTables(spark, root).responses)
+    return responses.failed_requests(RawTables(spark, root).responses, unanswered_only=True)
 
 
 def page_retry_outcomes(spark: SparkSession, root: str) -> DataFrame:

@@ -36,4 +36,5 @@ def test_a_broken_body_fails_its_request(spark):
     log = attempts(spark, (1, 200, '{"dados": [{"ano": 1}]}'), (2, 200, "<html>"))
     assert resp.extract_expense_responses(log).count() == 0
     assert [r.pagina for r in resp.failed_requests(log).collect()] == [2]
+    assert resp.failed_requests(log, unanswered_only=True).count() == 0
     assert {r.succeeded for r in resp.page_retry_outcomes(log).collect()} == {True}
