@@ -79,9 +79,12 @@ ORDINARY = (
     "All rights reserved.",
     "He was licensed to practise medicine in 2004.",
     "The foundation published version 3 of its report this year.",
+    "The album was released under the name of the band.",
 )
 FAMILIES = (*NOTICES, UNKNOWN)
 CONFIRMED_FROM = 0.8
+# A paragraph with this share of a notice's word pairs may be a notice, so it teaches nothing about ordinary text.
+NOTABLE_SHARE = 0.4
 
 
 @dataclass
@@ -106,10 +109,21 @@ def _notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(rows, "notice int, label int, paragraph string")
 
 
+def _notice_pairs(spark: SparkSession) -> list[list[str]]:
+    """The word pairs of each notice."""
+    return [r["pairs"] for r in _notices(spark).select("notice", word_pairs(F.col("paragraph")).alias("pairs")).orderBy("notice").collect()]
+
+
+def _share(pairs: Column, notice: list[str]) -> Column:
+    """The share of a notice's word pairs that are among ``pairs``."""
+    return F.size(F.array_intersect(pairs, F.lit(notice))) / len(notice)
+
+
 def labelled_paragraphs(docs: DataFrame, variants: int, rows: int) -> DataFrame:
     """Samples (paragraph, label): each notice with words left out, and paragraphs of ``rows`` documents picked by hash.
 
-    A corpus paragraph that speaks of licences may be a notice, so it is not taken as ordinary.
+    A corpus paragraph that speaks of licences, or holds a notable share of a notice's word pairs, may be a notice,
+    so it is not taken as ordinary.
     """
     spark = docs.sparkSession
     kept = F.filter(F.split("paragraph", " "), lambda w, i: F.pmod(F.xxhash64("notice", "variant", i), F.lit(12)) >= F.least("variant", F.lit(2)))
@@ -119,7 +133,9 @@ def labelled_paragraphs(docs: DataFrame, variants: int, rows: int) -> DataFrame:
     )
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
     texts = docs.join(F.broadcast(picked), "doc_id").select(F.explode(F.split("text", "\n")).alias("paragraph"))
-    ordinary = texts.where(~F.col("paragraph").rlike("(?i)licen[cs]e|copyright")).union(
+    like_notice = F.greatest(*(_share(F.col("pairs"), notice) for notice in _notice_pairs(spark))) >= NOTABLE_SHARE
+    texts = texts.where(~F.col("paragraph").rlike("(?i)licen[cs]e|copyright")).withColumn("pairs", word_pairs(F.col("paragraph")))
+    ordinary = texts.where(~like_notice).select("paragraph").union(
         spark.createDataFrame([(t,) for t in ORDINARY * variants], "paragraph string")
     )
     return notices.union(ordinary.select("paragraph", F.lit(FAMILIES.index(UNKNOWN))))
