@@ -9,16 +9,19 @@ document with an item, and the aligned words around it are then compared.
 A document holds an item's passage if some ``WINDOW`` aligned words in a
 row agree in at least ``SIMILARITY`` of their positions.
 
-Words are runs of letters, digits and underscores, in lower case. An item
-of fewer than ``WINDOW`` words is found where all of its words stand in a
-row; one of fewer than ``SHORTEST`` words is too common to tell a leak and
-is not searched for.
+Words are runs of letters, digits and underscores, in lower case; in scripts
+written without spaces every character counts as a word. An item of fewer
+than ``WINDOW`` words is compared as a whole, with seeds of its own length
+and the same ``SIMILARITY``; so one of fewer than five words is found only
+where all of its words stand in a row. An item of a single common word is
+therefore found in every document with that word.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import combinations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,9 +32,11 @@ from pyspark.sql import functions as F
 
 WINDOW = 13
 SIMILARITY = 0.8
-SHORTEST = 5
 MASKS = ((0, 1, 2, 4, 5, 6, 7), (0, 1, 2, 4, 7, 8, 9), (0, 1, 3, 6, 8, 11, 12))
-WORD = re.compile(r"\w+")
+# Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+ASCII_WORD = re.compile(r"\w+")
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 SCHEMA = "doc_id long, item_id long, matched_words int, first_word int, last_word int"
 
 
@@ -51,12 +56,30 @@ class SeedIndex:
     masks: list[tuple[tuple[int, ...], np.ndarray, np.ndarray]]
 
 
+def split_words(text: str) -> list[str]:
+    """The words of ``text`` in lower case."""
+    return (ASCII_WORD if text.isascii() else WORD).findall(text.lower())
+
+
+def short_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks for whole items of ``length`` words, one of which agrees however the allowed words are replaced.
+
+    The positions are dealt into two groups more than words may be replaced,
+    so two groups always stay whole; each mask is a pair of groups.
+    """
+    replaced = next(n for n in range(length, -1, -1) if length - n >= SIMILARITY * length)
+    if not replaced:
+        return [tuple(range(length))]
+    groups = [range(i, length, replaced + 2) for i in range(replaced + 2)]
+    return [tuple(sorted((*a, *b))) for a, b in combinations(groups, 2)]
+
+
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
     """Positions where every masked word is known, and the seed hash there."""
     n = len(words) - mask[-1]
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    at = np.flatnonzero(words[:n])
+    at = np.flatnonzero(words[mask[0] : mask[0] + n])
     for offset in mask[1:]:
         at = at[words[at + offset] != 0]
     hashed = np.zeros(len(at), np.uint64)
@@ -71,19 +94,20 @@ def build_index(items: list[tuple[int, str]]) -> SeedIndex:
     vocabulary: dict[str, int] = {}
     ids, starts, words = [], [0], []
     for item_id, text in items:
-        found = WORD.findall(text.lower())
-        if len(found) >= SHORTEST:
+        found = split_words(text)
+        if found:
             ids.append(item_id)
             words.append(np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in found] + [0] * WINDOW, np.int64))
             starts.append(starts[-1] + len(words[-1]))
     joined = np.concatenate(words) if words else np.zeros(0, np.int64)
     lengths = {len(w) - WINDOW for w in words}
     masks = []
-    for mask in (*MASKS, *(tuple(range(n)) for n in sorted(lengths) if n < WINDOW)):
+    short = [(mask, n) for n in sorted(lengths) if n < WINDOW for mask in short_masks(n)]
+    for mask, length in [*((mask, WINDOW) for mask in MASKS), *short]:
         at, hashed = _seeds(joined, mask)
-        if mask not in MASKS:  # whole short items only
+        if length < WINDOW:  # whole items of this length only
             owner = np.searchsorted(starts, at, side="right") - 1
-            whole = (at == np.array(starts)[owner]) & (np.diff(starts)[owner] - WINDOW == len(mask))
+            whole = (at == np.array(starts)[owner]) & (np.diff(starts)[owner] - WINDOW == length)
             at, hashed = at[whole], hashed[whole]
         order = np.argsort(hashed, kind="stable")
         masks.append((mask, hashed[order], at[order]))
@@ -97,10 +121,13 @@ def leaks(text: str, index: SeedIndex) -> list[tuple[int, int, int, int]]:
     good windows the first is given.
     """
     known = index.vocabulary.get
-    words = np.array([known(w, 0) for w in WORD.findall(text.lower())], np.int64)
+    words = np.array([known(w, 0) for w in split_words(text)], np.int64)
     aligned = set()
     for mask, seeds, positions in index.masks:
         at, hashed = _seeds(words, mask)
+        if mask == tuple(range(len(mask))):  # all words agree, so the first place is the best
+            hashed, firsts = np.unique(hashed, return_index=True)
+            at = at[firsts]
         low, high = np.searchsorted(seeds, hashed, "left"), np.searchsorted(seeds, hashed, "right")
         hit = high > low
         at, low, count = at[hit], low[hit], (high - low)[hit]
@@ -120,8 +147,7 @@ def leaks(text: str, index: SeedIndex) -> list[tuple[int, int, int, int]]:
         equal = np.concatenate(([0], np.cumsum(words[low:high] == item[low - shift : high - shift])))
         matched = equal[window:] - equal[:-window]
         top = int(matched.argmax())
-        needed = SIMILARITY * window if window == WINDOW else window
-        if matched[top] >= needed and (owner not in best or matched[top] > best[owner][0]):
+        if matched[top] >= SIMILARITY * window and (owner not in best or matched[top] > best[owner][0]):
             best[owner] = (int(matched[top]), low + top, low + top + window - 1)
     return [(int(index.item_ids[owner]), *found) for owner, found in best.items()]
 
