@@ -22,8 +22,14 @@ from spendlake.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that have a language; an undetermined one is rejected."""
-    found = language.with_language(docs, language.learn_languages(docs), "_language")
+    """Keep the documents that have a language; an undetermined one is rejected.
+
+    Where no language could be learned, every document with a letter stays.
+    """
+    model = language.learn_languages(docs)
+    if not model.languages:
+        return docs.where(docs["text"].rlike(r"\p{L}"))
+    found = language.with_language(docs, model, "_language")
     return found.where(found["_language.lang_pred"] != language.UNKNOWN).drop("_language")
 
 
