@@ -14,6 +14,7 @@ stage's input, so every stage starts from stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.llm import decontaminate, language, pieces, secret_spans, simhash
 from spendlake.llm.jobs import FINGERPRINT_BITS, SHINGLE_WORDS, tokenizer_model
@@ -24,12 +25,14 @@ from spendlake.sources.tables import read_table
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents that have a language; an undetermined one is rejected.
 
+    So is one without any letter of the learned texts: it is in another script.
     Where no language could be learned, every document with a letter stays.
     """
     model = language.learn_languages(docs)
     if not model.languages:
         return docs.where(docs["text"].rlike(r"\p{L}"))
-    found = language.with_language(docs, model, "_language")
+    same_script = F.lower("text").rlike(f"[{model.letters}]") if model.letters else F.lit(False)
+    found = language.with_language(docs.where(same_script), model, "_language")
     return found.where(found["_language.lang_pred"] != language.UNKNOWN).drop("_language")
 
 

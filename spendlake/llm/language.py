@@ -37,7 +37,8 @@ class LanguageModel:
 
     ``steps[state * SYMBOLS + symbol]`` is the next state times ``SYMBOLS``;
     where the phrase cannot go on it is ``-1 - next``, with the state that
-    starts the next phrase with this symbol.
+    starts the next phrase with this symbol. ``letters`` are the different
+    letters of the labelled texts, in lower case.
     """
 
     languages: list[str]
@@ -45,6 +46,7 @@ class LanguageModel:
     steps: np.ndarray
     starts: np.ndarray
     phrase_bits: np.ndarray
+    letters: str
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -116,7 +118,8 @@ def train(labelled: list[tuple[str, str]], letters: int = 40_000) -> LanguageMod
         bits.append(np.log2(max(len(symbols), 2)))
         base += len(moves)
     steps = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
-    return LanguageModel(languages, symbol_of, steps, np.array(starts, np.int32), np.array(bits))
+    known = "".join(sorted({c for _, text in labelled for c in text.lower() if c.isalpha()}))
+    return LanguageModel(languages, symbol_of, steps, np.array(starts, np.int32), np.array(bits), known)
 
 
 def phrase_counts(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
