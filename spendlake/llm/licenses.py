@@ -8,6 +8,10 @@ the probability from which on a family may be believed; below it a paragraph
 counts as unknown. A family is confirmed where the paragraph also holds most
 of the word pairs of one of that family's notices.
 
+A paragraph is a line. A notice wrapped over several lines is put together
+again: neighbouring lines that each hold a part of the same notice, and most
+of it together, count as one paragraph.
+
 Scoring is a join of the corpus's word pairs with the table of weights, so
 paragraphs without any telling pair drop out at once.
 """
@@ -18,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Usual notices of each licence family.
@@ -83,17 +87,20 @@ ORDINARY = (
 )
 FAMILIES = (*NOTICES, UNKNOWN)
 CONFIRMED_FROM = 0.8
-# A paragraph with this share of a notice's word pairs may be a notice, so it teaches nothing about ordinary text.
-NOTABLE_SHARE = 0.4
+# A paragraph with this share or number of a notice's word pairs may be a notice or a line of one, so it teaches nothing
+# about ordinary text.
+NOTABLE_SHARE, NOTABLE_PAIRS = 0.4, 4
+# The least share of a notice on each line that it is wrapped over.
+PART_SHARE = 0.1
 
 
 @dataclass
 class LicenseModel:
-    """Per word pair: a weight for each family, and the notices that hold it; plus intercepts and the limit."""
+    """Per word pair a weight for each family, plus intercepts, the word pairs of each notice and the limit."""
 
     pairs: DataFrame
     intercepts: list[float]
-    notice_pairs: list[int]
+    notices: list[list[str]]
     believed_from: float
 
 
@@ -133,7 +140,8 @@ def labelled_paragraphs(docs: DataFrame, variants: int, rows: int) -> DataFrame:
     )
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
     texts = docs.join(F.broadcast(picked), "doc_id").select(F.explode(F.split("text", "\n")).alias("paragraph"))
-    like_notice = F.greatest(*(_share(F.col("pairs"), notice) for notice in _notice_pairs(spark))) >= NOTABLE_SHARE
+    notable = [_share(F.col("pairs"), notice) >= min(NOTABLE_SHARE, NOTABLE_PAIRS / len(notice)) for notice in _notice_pairs(spark)]
+    like_notice = F.greatest(*notable)
     texts = texts.where(~F.col("paragraph").rlike("(?i)licen[cs]e|copyright")).withColumn("pairs", word_pairs(F.col("paragraph")))
     ordinary = texts.where(~like_notice).select("paragraph").union(
         spark.createDataFrame([(t,) for t in ORDINARY * variants], "paragraph string")
@@ -150,16 +158,11 @@ def train(docs: DataFrame, variants: int = 40, rows: int = 500) -> LicenseModel:
     features = terms.transform(samples)
     aside = F.pmod(F.xxhash64("pairs"), F.lit(4)) == 0
     fitted = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=60).fit(features.where(~aside))
-    held = {r["notice"]: set(r["pairs"]) for r in notices.collect()}
     weights = fitted.coefficientMatrix.toArray()
     table = spark.createDataFrame(
-        [
-            (pair, [float(w) for w in weights[:, i]], [float(pair in held[n]) for n in sorted(held)])
-            for i, pair in enumerate(terms.vocabulary)
-        ],
-        "pair string, weights array<double>, notices array<double>",
+        [(pair, [float(w) for w in weights[:, i]]) for i, pair in enumerate(terms.vocabulary)], "pair string, weights array<double>"
     )
-    model = LicenseModel(table, fitted.interceptVector.toArray().tolist(), [len(held[n]) for n in sorted(held)], 0.5)
+    model = LicenseModel(table, fitted.interceptVector.toArray().tolist(), _notice_pairs(spark), 0.5)
     # No ordinary paragraph set aside may be believed, so the limit is above the likeliest of them.
     ordinary = features.where(aside & (F.col("label") == FAMILIES.index(UNKNOWN))).select(
         F.lit(0).alias("doc_id"), F.monotonically_increasing_id().alias("paragraph"), "pairs"
@@ -171,45 +174,75 @@ def train(docs: DataFrame, variants: int = 40, rows: int = 500) -> LicenseModel:
 
 
 def _scored(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
-    """Likeliest family of each paragraph (doc_id, paragraph, pairs) that holds a known pair.
-
-    Adds family, probability and notice_share, the largest share of one of the family's notices that it holds.
-    """
-    keys = [c for c in paragraphs.columns if c != "pairs"]
+    """Add the likeliest family and its probability to the different paragraphs (with column pairs) that hold a known pair."""
     # One row per word pair of the notices, so it may be broadcast.
-    known = paragraphs.select(*keys, F.explode("pairs").alias("pair")).join(F.broadcast(model.pairs), "pair")
-    known = known.dropDuplicates([*keys, "pair"])  # rows that repeat doc_id and text count once
+    known = paragraphs.withColumn("pair", F.explode("pairs")).join(F.broadcast(model.pairs), "pair")
     logits = [F.sum(F.element_at("weights", i + 1)).alias(f"_logit{i}") for i in range(len(FAMILIES))]
-    shares = [F.sum(F.element_at("notices", i + 1)).alias(f"_notice{i}") for i in range(len(model.notice_pairs))]
-    sums = known.groupBy(*keys).agg(*logits, *shares)
+    sums = known.groupBy(*paragraphs.columns).agg(*logits)
     odds = [F.exp(F.col(f"_logit{i}") + b) for i, b in enumerate(model.intercepts)]
     total = sum(odds[1:], odds[0])
-    families = [family for family, texts in NOTICES.items() for _ in texts]
-    best = F.greatest(
-        *(
-            F.struct(
-                (odds[i] / total).alias("probability"),
-                F.lit(family).alias("family"),
-                F.greatest(
-                    F.lit(0.0), *(F.col(f"_notice{n}") / model.notice_pairs[n] for n, of in enumerate(families) if of == family)
-                ).alias("notice_share"),
-            )
-            for i, family in enumerate(NOTICES)
-        )
+    best = F.greatest(*(F.struct((odds[i] / total).alias("probability"), F.lit(f).alias("family")) for i, f in enumerate(NOTICES)))
+    return sums.select(*paragraphs.columns, best.alias("best")).select(*paragraphs.columns, "best.family", "best.probability")
+
+
+def _known_lines(docs: DataFrame, model: LicenseModel) -> DataFrame:
+    """The different lines (doc_id, _text, first, last, pairs) that hold word pairs of the notices."""
+    vocabulary = sorted({pair for notice in model.notices for pair in notice})
+    # Each line also gets the next one's first word, so no pair is lost at a line's end.
+    joined = F.regexp_replace("text", r"\n(?=[^\p{L}\p{N}\n]*([\p{L}\p{N}]+))", " $1\n")
+    lines = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.split(joined, "\n")).alias("first", "line"))
+    pairs = F.array_intersect(word_pairs(F.col("line")), F.lit(vocabulary))
+    return lines.select("doc_id", "_text", "first", F.col("first").alias("last"), pairs.alias("pairs")).where(F.size("pairs") > 0).distinct()
+
+
+def _wrapped_notices(lines: DataFrame, model: LicenseModel) -> DataFrame:
+    """Runs of neighbouring lines that hold most of a notice together, but none of them alone; columns as in ``lines``."""
+    shares = F.array(*(F.struct(F.lit(n).alias("notice"), _share(F.col("pairs"), p).alias("share")) for n, p in enumerate(model.notices)))
+    parts = lines.select("*", F.inline(F.filter(shares, lambda s: (s["share"] >= PART_SHARE) & (s["share"] < CONFIRMED_FROM))))
+    place = F.row_number().over(Window.partitionBy("doc_id", "_text", "notice").orderBy("first"))
+    runs = parts.withColumn("run", F.col("first") - place).groupBy("doc_id", "_text", "notice", "run").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("pairs")))).alias("pairs"),
+        F.sum("share").alias("share"),
     )
-    return sums.select(*keys, best.alias("best")).select(*keys, "best.family", "best.probability", "best.notice_share")
+    return runs.where((F.col("last") > F.col("first")) & (F.col("share") >= CONFIRMED_FROM)).select(lines.columns).distinct()
+
+
+def _without_overlaps(found: DataFrame) -> DataFrame:
+    """Of lines and runs of lines that overlap, keep the run if it holds more of a notice than any of them, else the lines."""
+    by_place = Window.partitionBy("doc_id", "_text").orderBy("first", F.desc("last"))
+    before = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
+    groups = found.withColumn("_new", F.when(before >= F.col("first"), 0).otherwise(1)).withColumn("_group", F.sum("_new").over(by_place))
+    best = F.max(F.struct("held", F.col("first") - F.col("last"), "probability", "first", "last")).over(
+        Window.partitionBy("doc_id", "_text", "_group")
+    )
+    is_best = (F.col("first") == F.col("_best.first")) & (F.col("last") == F.col("_best.last"))
+    apart = (F.col("last") < F.col("_best.first")) | (F.col("first") > F.col("_best.last"))
+    return groups.withColumn("_best", best).where(is_best | ((F.col("first") == F.col("last")) & apart))
 
 
 def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """Every paragraph that names a licence: doc_id, paragraph, family, probability, notice_share, confirmed.
 
-    Paragraphs are the lines of a text, counted from 0. Null and empty texts
-    have none. A row that repeats both doc_id and text gives no further rows.
+    Paragraphs are the lines of a text, counted from 0; a notice wrapped over
+    several lines stands at its first one. notice_share is the largest share
+    of one of the family's notices that the paragraph holds. Null and empty
+    texts have none. A row that repeats both doc_id and text gives no further
+    rows.
     """
-    lines = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    found = _scored(lines.select("doc_id", "_text", "paragraph", word_pairs(F.col("line")).alias("pairs")), model)
-    return (
-        found.where(F.col("probability") > model.believed_from)
+    lines = _known_lines(docs, model)
+    believed = _scored(lines.union(_wrapped_notices(lines, model)), model).where(F.col("probability") > model.believed_from)
+    families = [family for family, texts in NOTICES.items() for _ in texts]
+    shares = [
+        F.when(F.col("family") == family, _share(F.col("pairs"), notice)).otherwise(0.0) for family, notice in zip(families, model.notices)
+    ]
+    held = [F.when(share >= CONFIRMED_FROM, share * len(notice)).otherwise(0.0) for share, notice in zip(shares, model.notices)]
+    found = (
+        believed.withColumns({"notice_share": F.greatest(*shares), "held": F.greatest(*held)})
         .withColumn("confirmed", F.col("notice_share") >= CONFIRMED_FROM)
-        .select("doc_id", "paragraph", "family", "probability", "notice_share", "confirmed")
+        .where(F.col("confirmed") | (F.col("first") == F.col("last")))
+    )
+    return _without_overlaps(found).select(
+        "doc_id", F.col("first").alias("paragraph"), "family", "probability", "notice_share", "confirmed"
     )
