@@ -3,10 +3,11 @@
 A sparse multinomial logistic regression over pairs of neighbouring words
 tells for each paragraph which licence family it names, or that it names
 none. It learns from the notices below, with words left out at random, and
-from ordinary paragraphs of the corpus. A share of both is set aside to find
+from ordinary paragraphs of the corpus. A share of these is set aside to find
 the probability from which on a family may be believed; below it a paragraph
 counts as unknown. A family is confirmed where the paragraph also holds most
-of the word pairs of one of that family's notices.
+of the word pairs of one of that family's notices, and a pair that no other
+family's notices have: "gnu affero" tells the AGPL from the GPL.
 
 A paragraph is a line. A notice wrapped over several lines is put together
 again: neighbouring lines that each hold a part of the same notice, and most
@@ -18,6 +19,7 @@ paragraphs without any telling pair drop out at once.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
@@ -27,6 +29,12 @@ from pyspark.sql import functions as F
 
 # Usual notices of each licence family.
 NOTICES = {
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Released under the AGPL v3.",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ),
     "Apache": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -43,6 +51,18 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
         "Licensed under CC BY 4.0.",
     ),
+    "CC-BY-ND": (
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ),
+    "CC-BY-NC-ND": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ),
+    "CC-BY-NC-SA": (
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ),
     "CC-BY-NC": (
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
         "Licensed under CC BY-NC 4.0.",
@@ -51,15 +71,34 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ),
+    "CC0": (
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "This work is dedicated to the public domain under CC0 1.0 Universal.",
+        "Licensed under CC0 1.0.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ),
+    "EPL": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
     "GPL": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GPL v3.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "Released under the ISC License.",
+        "SPDX-License-Identifier: ISC",
+    ),
     "LGPL": (
         "This library is licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "Released under the LGPL v3.",
         "SPDX-License-Identifier: LGPL-3.0-or-later",
     ),
     "MIT": (
@@ -73,6 +112,11 @@ NOTICES = {
         "Licensed under the Mozilla Public License, version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
+        "SPDX-License-Identifier: Unlicense",
+    ),
 }
 UNKNOWN = "unknown"
 # Sentences that sound like a notice but license nothing.
@@ -121,9 +165,18 @@ def _notice_pairs(spark: SparkSession) -> list[list[str]]:
     return [r["pairs"] for r in _notices(spark).select("notice", word_pairs(F.col("paragraph")).alias("pairs")).orderBy("notice").collect()]
 
 
-def _share(pairs: Column, notice: list[str]) -> Column:
-    """The share of a notice's word pairs that are among ``pairs``."""
-    return F.size(F.array_intersect(pairs, F.lit(notice))) / len(notice)
+def _constant(pairs: list[str]) -> Column:
+    """An array of word pairs, as one constant rather than a plan node for each."""
+    return F.split(F.lit("|".join(pairs)), "[|]")
+
+
+def _shares(pairs: Column, notices: list[list[str]]) -> Column:
+    """Per notice an array element (notice, of, held, share): its family, and how many and which share of its word pairs are in ``pairs``."""
+    families = [family for family, texts in NOTICES.items() for _ in texts]
+    rows = json.dumps([{"notice": i, "of": family, "pairs": notice} for i, (family, notice) in enumerate(zip(families, notices))])
+    known = F.from_json(F.lit(rows), "array<struct<notice: int, of: string, pairs: array<string>>>")
+    held = F.transform(known, lambda n: F.struct(n["notice"], n["of"], F.size(F.array_intersect(pairs, n["pairs"])).alias("held"), F.size(n["pairs"]).alias("size")))
+    return F.transform(held, lambda n: F.struct(n["notice"].alias("notice"), n["of"].alias("of"), n["held"].alias("held"), (n["held"] / n["size"]).alias("share")))
 
 
 def labelled_paragraphs(docs: DataFrame, variants: int, rows: int) -> DataFrame:
@@ -140,8 +193,8 @@ def labelled_paragraphs(docs: DataFrame, variants: int, rows: int) -> DataFrame:
     )
     picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
     texts = docs.join(F.broadcast(picked), "doc_id").select(F.explode(F.split("text", "\n")).alias("paragraph"))
-    notable = [_share(F.col("pairs"), notice) >= min(NOTABLE_SHARE, NOTABLE_PAIRS / len(notice)) for notice in _notice_pairs(spark)]
-    like_notice = F.greatest(*notable)
+    shares = _shares(F.col("pairs"), _notice_pairs(spark))
+    like_notice = F.exists(shares, lambda s: (s["share"] >= NOTABLE_SHARE) | (s["held"] >= NOTABLE_PAIRS))
     texts = texts.where(~F.col("paragraph").rlike("(?i)licen[cs]e|copyright")).withColumn("pairs", word_pairs(F.col("paragraph")))
     ordinary = texts.where(~like_notice).select("paragraph").union(
         spark.createDataFrame([(t,) for t in ORDINARY * variants], "paragraph string")
@@ -156,7 +209,7 @@ def train(docs: DataFrame, variants: int = 40, rows: int = 500) -> LicenseModel:
     notices = _notices(spark).select("notice", word_pairs(F.col("paragraph")).alias("pairs"))
     terms = CountVectorizer(inputCol="pairs", outputCol="features", binary=True).fit(notices)
     features = terms.transform(samples)
-    aside = F.pmod(F.xxhash64("pairs"), F.lit(4)) == 0
+    aside = (F.col("label") == FAMILIES.index(UNKNOWN)) & (F.pmod(F.xxhash64("pairs"), F.lit(4)) == 0)
     fitted = LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=60).fit(features.where(~aside))
     weights = fitted.coefficientMatrix.toArray()
     table = spark.createDataFrame(
@@ -164,7 +217,7 @@ def train(docs: DataFrame, variants: int = 40, rows: int = 500) -> LicenseModel:
     )
     model = LicenseModel(table, fitted.interceptVector.toArray().tolist(), _notice_pairs(spark), 0.5)
     # No ordinary paragraph set aside may be believed, so the limit is above the likeliest of them.
-    ordinary = features.where(aside & (F.col("label") == FAMILIES.index(UNKNOWN))).select(
+    ordinary = features.where(aside).select(
         F.lit(0).alias("doc_id"), F.monotonically_increasing_id().alias("paragraph"), "pairs"
     )
     highest = _scored(ordinary, model).agg(F.max("probability")).first()[0]
@@ -179,10 +232,16 @@ def _scored(paragraphs: DataFrame, model: LicenseModel) -> DataFrame:
     known = paragraphs.withColumn("pair", F.explode("pairs")).join(F.broadcast(model.pairs), "pair")
     logits = [F.sum(F.element_at("weights", i + 1)).alias(f"_logit{i}") for i in range(len(FAMILIES))]
     sums = known.groupBy(*paragraphs.columns).agg(*logits)
-    odds = [F.exp(F.col(f"_logit{i}") + b) for i, b in enumerate(model.intercepts)]
-    total = sum(odds[1:], odds[0])
-    best = F.greatest(*(F.struct((odds[i] / total).alias("probability"), F.lit(f).alias("family")) for i, f in enumerate(NOTICES)))
-    return sums.select(*paragraphs.columns, best.alias("best")).select(*paragraphs.columns, "best.family", "best.probability")
+    odds = F.array(
+        *(F.struct(F.exp(F.col(f"_logit{i}") + b).alias("odds"), F.lit(FAMILIES[i]).alias("family")) for i, b in enumerate(model.intercepts))
+    )
+    best = F.array_max(F.filter("_odds", lambda o: o["family"] != UNKNOWN))
+    total = F.aggregate("_odds", F.lit(0.0), lambda a, o: a + o["odds"])
+    return (
+        sums.select(*paragraphs.columns, odds.alias("_odds"))
+        .select(*paragraphs.columns, best.alias("_best"), total.alias("_total"))
+        .select(*paragraphs.columns, "_best.family", (F.col("_best.odds") / F.col("_total")).alias("probability"))
+    )
 
 
 def _known_lines(docs: DataFrame, model: LicenseModel) -> DataFrame:
@@ -191,14 +250,14 @@ def _known_lines(docs: DataFrame, model: LicenseModel) -> DataFrame:
     # Each line also gets the next one's first word, so no pair is lost at a line's end.
     joined = F.regexp_replace("text", r"\n(?=[^\p{L}\p{N}\n]*([\p{L}\p{N}]+))", " $1\n")
     lines = docs.select("doc_id", F.xxhash64("text").alias("_text"), F.posexplode(F.split(joined, "\n")).alias("first", "line"))
-    pairs = F.array_intersect(word_pairs(F.col("line")), F.lit(vocabulary))
+    pairs = F.array_intersect(word_pairs(F.col("line")), _constant(vocabulary))
     return lines.select("doc_id", "_text", "first", F.col("first").alias("last"), pairs.alias("pairs")).where(F.size("pairs") > 0).distinct()
 
 
 def _wrapped_notices(lines: DataFrame, model: LicenseModel) -> DataFrame:
     """Runs of neighbouring lines that hold most of a notice together, but none of them alone; columns as in ``lines``."""
-    shares = F.array(*(F.struct(F.lit(n).alias("notice"), _share(F.col("pairs"), p).alias("share")) for n, p in enumerate(model.notices)))
-    parts = lines.select("*", F.inline(F.filter(shares, lambda s: (s["share"] >= PART_SHARE) & (s["share"] < CONFIRMED_FROM))))
+    shares = F.filter(_shares(F.col("pairs"), model.notices), lambda s: (s["share"] >= PART_SHARE) & (s["share"] < CONFIRMED_FROM))
+    parts = lines.select("*", F.inline(shares))
     place = F.row_number().over(Window.partitionBy("doc_id", "_text", "notice").orderBy("first"))
     runs = parts.withColumn("run", F.col("first") - place).groupBy("doc_id", "_text", "notice", "run").agg(
         F.min("first").alias("first"),
@@ -233,14 +292,16 @@ def license_notices(docs: DataFrame, model: LicenseModel) -> DataFrame:
     """
     lines = _known_lines(docs, model)
     believed = _scored(lines.union(_wrapped_notices(lines, model)), model).where(F.col("probability") > model.believed_from)
-    families = [family for family, texts in NOTICES.items() for _ in texts]
-    shares = [
-        F.when(F.col("family") == family, _share(F.col("pairs"), notice)).otherwise(0.0) for family, notice in zip(families, model.notices)
-    ]
-    held = [F.when(share >= CONFIRMED_FROM, share * len(notice)).otherwise(0.0) for share, notice in zip(shares, model.notices)]
+    held_by = {f: {p for n, of in zip(model.notices, [o for o, texts in NOTICES.items() for _ in texts]) if of == f for p in n} for f in NOTICES}
+    own = {f: sorted(pairs.difference(*(held_by[o] for o in NOTICES if o != f))) for f, pairs in held_by.items()}
+    own_pairs = F.element_at(F.from_json(F.lit(json.dumps(own)), "map<string, array<string>>"), F.col("family"))
+    shares = F.filter(_shares(F.col("pairs"), model.notices), lambda s: s["of"] == F.col("family"))
+    whole = F.filter("_shares", lambda s: s["share"] >= CONFIRMED_FROM)
     found = (
-        believed.withColumns({"notice_share": F.greatest(*shares), "held": F.greatest(*held)})
-        .withColumn("confirmed", F.col("notice_share") >= CONFIRMED_FROM)
+        believed.withColumn("_shares", shares)
+        .withColumn("notice_share", F.array_max(F.transform("_shares", lambda s: s["share"])))
+        .withColumn("held", F.coalesce(F.array_max(F.transform(whole, lambda s: s["held"])), F.lit(0)))
+        .withColumn("confirmed", (F.col("held") > 0) & F.arrays_overlap("pairs", own_pairs))
         .where(F.col("confirmed") | (F.col("first") == F.col("last")))
     )
     return _without_overlaps(found).select(
