@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.llm import decontaminate, language, licenses, nearest, pieces, repeats, secret_spans, sharding, simhash, warc
+from spendlake.llm import collocations, decontaminate, language, licenses, nearest, pieces, repeats, secret_spans, sharding, simhash, warc
 from spendlake.llm.storage import documents
 from spendlake.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that earlier documents hold, as counts and a digest."""
     kept = repeats.without_repeats(documents(spark, folder))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(documents(spark, folder))
