@@ -9,7 +9,11 @@ alone, weighted by these numbers; one that lies within an overlap counts for
 the later chunk only.
 
 Counting works on batches of chunks in numpy. Spark adds up the counts by
-phrase, so a phrase of any frequency costs one row a batch.
+phrase, so a phrase of any frequency costs one row a batch. Shorter phrases
+are counted first: a phrase can only be frequent if both phrases of one word
+less in it are. A bitmap of fixed size holds the frequent ones and so saves
+most of the rare phrases the way through a shuffle. Where it lets one pass by
+chance, that one is counted and falls out later.
 """
 
 from __future__ import annotations
@@ -27,7 +31,8 @@ from pyspark.sql import functions as F
 from spendlake.llm.storage import stored
 
 TRIGGER = 24  # about as many words make a chunk
-BATCH_BYTES = 8_000_000  # of text that is counted at once
+BATCH_BYTES = 4_000_000  # of text that is counted at once
+BITMAP_BITS = 27  # the bitmap has two to this power of bits: 16 MB
 UNKNOWN = "und"
 
 # Byte classes: part of a word, space between words, end of a piece. Phrases never cross a piece's end.
@@ -49,7 +54,7 @@ def _words(texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     inside = np.concatenate(([False], kind == WORD, [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    piece = np.cumsum(kind == BREAK, dtype=np.int64)[starts]
+    piece = np.searchsorted(np.flatnonzero(kind == BREAK), starts)
     text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
     offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[kind == WORD]))
@@ -73,6 +78,17 @@ def _slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch
         yield part, pc.fill_null(part[column].cast(pa.binary()), b"").to_pylist()
 
 
+def _window_hashes(words: pa.StringArray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on; the last ones, which lack words, mean nothing."""
+    known = words.dictionary_encode()
+    distinct = np.array([zlib.crc32(w) for w in known.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
+    single = distinct[known.indices.to_numpy()]
+    window = np.zeros(len(words), np.uint64)
+    for place in range(size):
+        window = (window + np.roll(single, -place)) * np.uint64(0x9E3779B97F4A7C15)
+    return window
+
+
 def parse(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
     """Chunks of the texts (lang, text); ``last`` marks those that no chunk of their piece follows."""
     for batch in batches:
@@ -80,17 +96,11 @@ def parse(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.Record
             words, text, piece = _words(texts)
             if not len(words):
                 continue
-            known = words.dictionary_encode()
-            hashes = np.array([zlib.crc32(w) for w in known.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
-            hashes = hashes[known.indices.to_numpy()]
-            window = np.zeros(len(words), np.uint64)
-            for _ in range(overlap):
-                window = window * np.uint64(0x9E3779B97F4A7C15) + hashes
-                hashes = np.concatenate((hashes[1:], hashes[:1]))
-            fits = np.zeros(len(words), bool)
-            fits[: len(words) - overlap + 1] = piece[: len(words) - overlap + 1] == piece[overlap - 1 :]
+            triggers = (_window_hashes(words, overlap) >> np.uint64(32)) % np.uint64(TRIGGER) == 0
+            inside = np.zeros(len(words), bool)  # the whole window lies in one piece
+            inside[: len(words) - overlap + 1] = piece[: len(words) - overlap + 1] == piece[overlap - 1 :]
             begins = np.concatenate(([True], piece[1:] != piece[:-1]))
-            starts = np.flatnonzero(begins | (fits & ((window >> np.uint64(32)) % np.uint64(TRIGGER) == 0)))
+            starts = np.flatnonzero(begins | (inside & triggers))
             following = np.concatenate((starts[1:], [len(words)]))
             last = np.concatenate((begins[starts[1:]], [True]))
             chunks = _joined(words, starts, np.where(last, following, following + overlap))
@@ -98,11 +108,13 @@ def parse(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.Record
             yield pa.RecordBatch.from_arrays([lang, chunks, pa.array(last)], ["lang", "chunk", "last"])
 
 
-def count_phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[pa.RecordBatch]:
-    """Occurrences of every phrase of up to ``longest`` words in the chunks (lang, chunk, last, times).
+def count_phrases(batches: Iterator[pa.RecordBatch], size: int, overlap: int, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """Occurrences of the phrases of ``size`` words in the chunks (lang, chunk, last, times).
 
-    The empty phrase stands for all words of a language. A phrase that starts
-    within the words shared with the next chunk is left to that one.
+    A phrase that starts within the ``overlap`` shared with the next chunk is
+    left to that one. With a ``bitmap``, phrases go whose first or last words
+    are not in it. Together with single words, the empty phrase is counted:
+    once for every word.
     """
     for batch in batches:
         for part, texts in _slices(batch, "chunk"):
@@ -110,26 +122,28 @@ def count_phrases(batches: Iterator[pa.RecordBatch], longest: int) -> Iterator[p
             if not len(words):
                 continue
             ends = np.searchsorted(chunk, np.arange(len(texts)), side="right")
-            shared = np.where(part["last"].to_numpy(zero_copy_only=False), 0, longest - 1)
-            at = np.flatnonzero(np.arange(len(words)) < (ends - shared)[chunk])
-            times = part["times"].to_numpy()[chunk]
+            shared = np.where(part["last"].to_numpy(zero_copy_only=False), 0, overlap)
+            place = np.arange(len(words))
+            counted = (place < (ends - shared)[chunk]) & (place + size <= ends[chunk])
+            if bitmap is not None:
+                frequent = _in_bitmap(bitmap, _window_hashes(words, size - 1))
+                counted &= frequent & np.roll(frequent, -1)
+            at = np.flatnonzero(counted)
+            if not len(at):
+                continue
+            times = part["times"].to_numpy()[chunk[at]]
             langs = part["lang"].dictionary_encode()
-            lang = langs.indices.to_numpy()[chunk]
-            total = np.bincount(lang[at], times[at], len(langs.dictionary)).astype(np.int64)
-            yield _counts(langs.dictionary, 0, pa.array([""] * len(total)), total)
+            lang = langs.indices.to_numpy()[chunk[at]]
+            if size == 1:
+                total = np.bincount(lang, times, len(langs.dictionary)).astype(np.int64)
+                yield _counts(langs.dictionary, 0, pa.array([""] * len(total)), total)
             known = words.dictionary_encode()
             word = known.indices.to_numpy().astype(np.int64)
-            phrase = lang.astype(np.int64)  # the number of the phrase that starts at each word, so far its language
-            for size in range(1, longest + 1):
-                at = at[at + size <= ends[chunk[at]]]
-                if not len(at):
-                    break
-                keys = phrase[at] * len(known.dictionary) + word[at + size - 1]
-                _, first, number = np.unique(keys, return_index=True, return_inverse=True)
-                phrase[at] = number
-                sums = np.bincount(number, times[at]).astype(np.int64)
-                where = at[first]
-                yield _counts(langs.dictionary.take(pa.array(lang[where])), size, _joined(words, where, where + size), sums)
+            phrase = lang.astype(np.int64)  # the number of each phrase, of more words in every step
+            for step in range(size):
+                _, first, phrase = np.unique(phrase * len(known.dictionary) + word[at + step], return_index=True, return_inverse=True)
+            sums = np.bincount(phrase, times).astype(np.int64)
+            yield _counts(langs.dictionary.take(pa.array(lang[first])), size, _joined(words, at[first], at[first] + size), sums)
 
 
 def _counts(lang: pa.Array, size: int, phrase: pa.Array, a: np.ndarray) -> pa.RecordBatch:
@@ -138,13 +152,49 @@ def _counts(lang: pa.Array, size: int, phrase: pa.Array, a: np.ndarray) -> pa.Re
     )
 
 
-def phrase_counts(docs: DataFrame, longest: int = 3) -> DataFrame:
-    """(lang, words, phrase, a) for every phrase of up to ``longest`` words; words 0 holds each language's total."""
+def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
+
+
+def _bitmap_cells(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The bits of phrases of ``size`` words, as cells of 64."""
+    for batch in batches:
+        for _, texts in _slices(batch, "phrase"):
+            bit = _window_hashes(_words(texts)[0], size)[::size] >> np.uint64(64 - BITMAP_BITS)
+            cells = pa.array((bit >> np.uint64(6)).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([cells, pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))], ["cell", "bits"])
+
+
+def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
+    """Bitmap of the phrases; its size is fixed, however many there are."""
+    cells = phrases.select("phrase").mapInArrow(lambda batches: _bitmap_cells(batches, size), "cell bigint, bits bigint")
+    found = cells.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
+    bitmap[found["cell"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return bitmap
+
+
+def frequent_phrases(docs: DataFrame, least_count: int = 10, longest: int = 3) -> DataFrame:
+    """(lang, words, phrase, a) for the phrases of up to ``longest`` words that occur ``least_count`` times or more.
+
+    The empty phrase, with words 0, is always there and holds the number of words of the language.
+    """
+    overlap = longest - 1
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text").where(F.col("text").isNotNull())
-    chunks = texts.mapInArrow(lambda batches: parse(batches, longest - 1), CHUNKS)
-    dictionary = chunks.groupBy("lang", "chunk", "last").agg(F.count(F.lit(1)).alias("times"))
-    counted = dictionary.mapInArrow(lambda batches: count_phrases(batches, longest), COUNTS)
-    return counted.groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a"))
+    chunks = texts.mapInArrow(lambda batches: parse(batches, overlap), CHUNKS)
+    dictionary = stored(chunks.groupBy("lang", "chunk", "last").agg(F.count(F.lit(1)).alias("times")), "chunks")
+    found, bitmap = [], None
+    for size in range(1, longest + 1):
+        shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+        counted = dictionary.mapInArrow(
+            lambda batches, size=size, shared=shared: count_phrases(batches, size, overlap, shared.value), COUNTS
+        )
+        sums = counted.groupBy("lang", "words", "phrase").agg(F.sum("a").alias("a"))
+        found.append(stored(sums.where((F.col("words") == 0) | (F.col("a") >= least_count)), "phrases"))
+        if size < longest:
+            bitmap = _bitmap(found[-1].where("words > 0"), size)
+    return reduce(DataFrame.union, found)
 
 
 def _first_words(phrase: Column, k: Column) -> Column:
@@ -165,8 +215,7 @@ def collocations(
     ``absorbed_percent`` of its places. Ties go to the more frequent phrase,
     then to the first by bytes.
     """
-    counts = phrase_counts(docs, longest)
-    known = stored(counts.where((F.col("words") == 0) | (F.col("a") >= least_count)), "phrases")
+    known = frequent_phrases(docs, least_count, longest)
     phrases = known.where("words > 1")
 
     inner = [
