@@ -423,6 +423,15 @@ def period_refresh_end_to_end(spark: SparkSession, root: str) -> DataFrame:
     return refresh_periods(spark, refresh_config(spark), raw.roster, raw.expenses, raw.manifest)
 
 
+def refresh_captured_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a fresh lake from every captured extraction run and report what became of each."""
+    from spendlake.plans.captured import refresh_from_runs
+    from spendlake.session import run_folder
+
+    attempts = RawTables(spark, root).runs
+    return refresh_from_runs(attempts, run_folder(spark, "captured"), "spendlake_runs", "spendlake_runs_staging", DEFAULT_LOAD_TS)
+
+
 # --- Streams ------------------------------------------------------------------------------
 
 def _drain_upsert(spark: SparkSession, root: str):

@@ -43,13 +43,13 @@ def load_stamp(load_ts: datetime) -> Column:
     return F.lit(load_ts).cast(T.TimestampType()).alias("data_carga")
 
 
-def typed_members(roster_rows: DataFrame, load_ts: datetime) -> DataFrame:
+def typed_members(roster_rows: DataFrame, load_ts: datetime, keep: list[str] | None = None) -> DataFrame:
     """Roster records renamed and cast to the Silver member schema, with ``arrival``.
 
     Ids are bigint when their text is a whole number (``12`` and ``12.0`` are
     the same member); text is passed through unchanged.
     """
-    return roster_rows.select(*conform(roster_rows, MEMBER_RENAMES, MEMBER_TYPES, ["arrival"]), load_stamp(load_ts))
+    return roster_rows.select(*conform(roster_rows, MEMBER_RENAMES, MEMBER_TYPES, keep or ["arrival"]), load_stamp(load_ts))
 
 
 def typed_expenses(expense_rows: DataFrame, load_ts: datetime, keep: list[str] | None = None) -> DataFrame:

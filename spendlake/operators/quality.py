@@ -10,7 +10,7 @@ fail the gate, and no row is ever removed by a check.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,22 +54,29 @@ def missing_columns(df: DataFrame, required: list[str]) -> list[str]:
 
 # --- members ---------------------------------------------------------------
 
-def member_report(members: DataFrame) -> DataFrame:
+MEMBER_RULES = ["not_empty", "required_columns", "not_null", "not_null", "key_unique"]
+
+
+def member_report(members: DataFrame, rosters: DataFrame | None = None) -> DataFrame:
     """The member suite: not_empty, required_columns, not_null (id, name), key_unique (id).
 
     Five rows, in rule order. Absent columns count as violations of
-    required_columns and are skipped by the other rules.
+    required_columns and are skipped by the other rules. With ``rosters``, a
+    table of keys that ``members`` has too, each key gets its own five rows.
     """
+    by = [] if rosters is None else rosters.columns
     missing = missing_columns(members, MEMBER_REQUIRED)
 
     def present(c: str) -> bool:
         return c in members.columns
 
-    stats = members.agg(
+    stats = members.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows"),
         *[F.count_if(_is_null(c, members)).alias(f"null_{c}") for c in ("id_deputado", "nome_deputado") if present(c)],
         *([F.count_distinct(F.struct("id_deputado")).alias("keys")] if present("id_deputado") else []),
     )
+    if rosters is not None:
+        stats = rosters.join(stats, by, "left").fillna(0)
     zero = F.lit(0)
     rules = [
         _rule("not_empty", None, ERROR, F.when(F.col("rows") == 0, 1).otherwise(0)),
@@ -78,7 +85,7 @@ def member_report(members: DataFrame) -> DataFrame:
         _rule("not_null", "nome_deputado", ERROR, F.col("null_nome_deputado") if present("nome_deputado") else zero),
         _rule("key_unique", "id_deputado", ERROR, F.col("rows") - F.col("keys") if present("id_deputado") else zero),
     ]
-    return stats.select(F.inline(F.array(*rules)))
+    return stats.select(*by, F.inline(F.array(*rules)))
 
 
 # --- expenses ----------------------------------------------------------------
@@ -93,13 +100,14 @@ EXPENSE_RULES = (
 )
 
 
-def expense_report(expenses: DataFrame, periods: DataFrame) -> DataFrame:
+def expense_report(expenses: DataFrame, periods: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The expense suite per reference period: fifteen rules in order.
 
     ``periods`` lists the requested periods (``ano_referencia``,
     ``mes_referencia``, and ``listed``: whether the period has a snapshot).
     A listed period without rows fails only not_empty; a period without a
-    snapshot gets a single ``exists`` row instead.
+    snapshot gets a single ``exists`` row instead. Further key columns of both
+    tables can be named in ``by``, where a period was extracted several times.
 
     Rule counts are first summed per (period, expense key), which also
     yields the distinct-key count for key_unique, then per period: two
@@ -120,15 +128,16 @@ def expense_report(expenses: DataFrame, periods: DataFrame) -> DataFrame:
             counts[f"nullm_{m}"] = F.count_if(_is_null(m, expenses))
             counts[f"neg_{m}"] = F.count_if(F.col(m) < 0)
     key = [k for k in EXPENSE_KEY if k in has]
-    per_key = expenses.groupBy(*PERIOD, *key).agg(
+    scope = [*by, *PERIOD]
+    per_key = expenses.groupBy(*scope, *key).agg(
         F.count(F.lit(1)).alias("_rows"), *[v.alias(k) for k, v in counts.items()]
     )
-    per_period = per_key.groupBy(*PERIOD).agg(
+    per_period = per_key.groupBy(*scope).agg(
         F.sum("_rows").alias("rows"),
         F.count(F.lit(1)).alias("keys"),
         *[F.sum(k).alias(k) for k in counts],
     )
-    joined = periods.join(per_period, PERIOD, "left")
+    joined = periods.join(per_period, scope, "left")
 
     def n(name: str) -> Column:
         return F.coalesce(F.col(name), F.lit(0)) if name in counts or name in ("rows", "keys") else F.lit(0)
@@ -144,7 +153,7 @@ def expense_report(expenses: DataFrame, periods: DataFrame) -> DataFrame:
         _rule("key_unique", None, ERROR, n("rows") - n("keys")),
     ]
     absent = F.array(_rule("exists", None, ERROR, F.lit(1)))
-    report = joined.select(*PERIOD, F.inline(F.when(F.col("listed"), F.array(*rules)).otherwise(absent)))
+    report = joined.select(*scope, F.inline(F.when(F.col("listed"), F.array(*rules)).otherwise(absent)))
     return report
 
 

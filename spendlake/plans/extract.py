@@ -86,7 +86,7 @@ def expense_manifest_rows(responses: DataFrame, load_day: dt.date, started, fini
     """One manifest row per requested period of the log, listing the members whose fetch failed."""
     attempts = resp.expense_attempts(responses)
     periods = attempts.select(F.col("ano").cast("int").alias("ano_ref"), F.col("mes").cast("int").alias("mes_ref")).distinct()
-    failed = resp.failed_requests(responses, max_pages).groupBy("ano_ref", "mes_ref").agg(
+    failed = resp.failed_requests(responses, max_pages, read_only=True).groupBy("ano_ref", "mes_ref").agg(
         F.array_sort(F.collect_set("member_id")).alias("failed_members")
     )
     rows = resp.expense_records(responses, max_pages).groupBy("ano_ref", "mes_ref").agg(

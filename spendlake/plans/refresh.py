@@ -263,8 +263,9 @@ def run_silver(spark: SparkSession, cfg: Refresh) -> None:
     passing = _passing_periods(spark, cfg)
     if passing:
         keep = candidate.where(period_filter(passing, *PERIOD))
-        lake.write_silver_expenses(keep, cfg.path("silver", "despesas"))
+        # Logged first: after a stop in between, staging and Gold take over these periods once more than needed, never once too few.
         _log_versions(spark, cfg, "silver", dict.fromkeys(passing, time.time_ns()))
+        lake.write_silver_expenses(keep, cfg.path("silver", "despesas"))
 
 
 def _passing_periods(spark: SparkSession, cfg: Refresh) -> list[Period]:
@@ -293,6 +294,23 @@ def stored_silver(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFra
     return stored("deputados"), stored("despesas")
 
 
+def adopt_silver(spark: SparkSession, cfg: Refresh, members: DataFrame, expenses: DataFrame) -> None:
+    """Start a lake from cleaned tables that are trusted as they are: Silver, staging, Gold and views, without a gate."""
+    lake.write_silver_members(members, cfg.path("silver", "deputados"))
+    lake.write_silver_expenses(expenses, cfg.path("silver", "despesas"))
+    stored = [
+        spark.read.schema(df.schema).parquet(cfg.path("silver", name)) for name, df in (("deputados", members), ("despesas", expenses))
+    ]
+    staging = cfg.staging_database or cfg.database
+    catalog.load_staging(*stored, staging)
+    catalog.build_gold(*stored, cfg.database)
+    catalog.publish_views(spark, cfg.database)
+    periods = [as_period(r[0], r[1]) for r in stored[1].select(*PERIOD).distinct().collect()]
+    version = time.time_ns()
+    for layer in ("silver", f"{staging}.{catalog.STAGING_EXPENSES}", f"{cfg.database}.fato_despesas"):
+        _log_versions(spark, cfg, layer, dict.fromkeys(periods, version))
+
+
 def enforce_member_gate(spark: SparkSession, cfg: Refresh) -> None:
     """Raise for the first member rule that failed in this run, which then loaded nothing."""
     try:
@@ -335,6 +353,47 @@ def refresh_report(spark: SparkSession, cfg: Refresh) -> DataFrame:
     )
 
 
+def _fact_totals(spark: SparkSession, cfg: Refresh) -> DataFrame:
+    fact = spark.table(catalog.qualified(cfg.database, "fato_despesas"))
+    return fact.groupBy(*PERIOD).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("valor_liquido").cast("decimal(28,2)").alias("total_valor_liquido")
+    )
+
+
+def bring_up_to_date(spark: SparkSession, cfg: Refresh, roster_raw: DataFrame, expense_raw: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Refresh an existing lake from each period's newest snapshot and report what that changed.
+
+    One row per period: the first error rule that failed (the member suite
+    comes first; null if none did, and the period was replaced), the rows set
+    aside, and the rows and net total that the fact held before and holds now.
+    """
+    run = f"run={cfg.run_id}"
+    if not stage_done(spark, cfg, STAGES[0]):
+        _fact_totals(spark, cfg).write.mode("overwrite").parquet(cfg.path("_state", run, "before"))
+    refresh_periods(spark, cfg, roster_raw, expense_raw, manifest)
+    before = spark.read.parquet(cfg.path("_state", run, "before")).select(*PERIOD, F.col("rows").alias("rows_before"))
+    after = _fact_totals(spark, cfg).withColumnRenamed("rows", "rows_after")
+
+    gate = spark.read.parquet(cfg.path("_state", run, "gate", "despesas"))
+    place = lambda rules: F.array_position(F.lit(["exists", *dict.fromkeys(rules)]), F.col("rule"))
+    error = (F.col("severity") == quality.ERROR) & ~F.col("passed")
+    first = gate.groupBy(*PERIOD).agg(F.min_by("rule", F.when(error, place(quality.EXPENSE_RULES))).alias("_rule"))
+    members = spark.read.parquet(cfg.path("_state", run, "gate", "deputados"))
+    member_rule = members.agg(F.min_by("rule", F.when(error, place(quality.MEMBER_RULES)))).first()[0]
+    aside = spark.read.parquet(cfg.path("quarantine", "despesas", run)).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    for part in (aside, before, after):
+        first = join_null_safe(first, part, PERIOD, "left")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
+    return first.select(
+        *PERIOD,
+        F.coalesce(F.lit(member_rule).cast("string"), "_rule").alias("failed_rule"),
+        count("quarantined_rows"),
+        count("rows_before"),
+        count("rows_after"),
+        "total_valor_liquido",
+    )
+
+
 # --- driver --------------------------------------------------------------------------------
 
 def refresh_periods(

@@ -87,9 +87,12 @@ def roster_members(attempts: DataFrame, ended: DataFrame) -> DataFrame:
     return ids.where(F.col("member_id").isNotNull()).distinct()
 
 
-def run_member_states(attempts: DataFrame) -> DataFrame:
-    """How each roster member of each run ended: ``fetched``, ``failed``, or ``pending`` (to be asked for again)."""
-    ended = last_ended(request_ends(attempts))
+def run_member_states(attempts: DataFrame, ended: DataFrame | None = None) -> DataFrame:
+    """How each roster member of each run ended: ``fetched``, ``failed``, or ``pending`` (to be asked for again).
+
+    ``ended`` is what ``last_ended`` gives for the attempts, where it is known already.
+    """
+    ended = last_ended(request_ends(attempts)) if ended is None else ended
     found = ended.where(F.col("member_id") != ROSTER_MEMBER).select("run_id", "member_id", "state", "requests", "records")
     return roster_members(attempts, ended).join(found, ["run_id", "member_id"], "left").select(
         "run_id",

@@ -176,3 +176,24 @@ def test_bronze_array_roundtrip_matches_reference_sql(spark, duck, raw_root):
     from .compare import assert_matches_sql
 
     assert_matches_sql(jobs.bronze_json_array_roundtrip(spark, raw_root), duck, EXPENSE_ARRAY_ROUNDTRIP_SQL)
+
+
+def test_pages_behind_the_end_of_a_request_do_not_fail_it(spark):
+    # Made-up attempts: page 1 has a record, page 2 ends the request, page 3 fails three times.
+    import datetime as dt
+
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    at = lambda n, page, attempt, status, body: (n, 7, "/deputados/5/despesas", 5, 2026, 3, page, 100, attempt, t, status, body)
+    rows = [at(1, 1, 1, 200, '{"dados": [{"ano": 2026}]}'), at(2, 2, 1, 200, '{"dados": []}')]
+    rows += [at(2 + n, 3, n, 503, None) for n in (1, 2, 3)]
+    schema = (
+        "response_id long, request_id long, endpoint string, member_id long, ano int, mes int, pagina int, itens int, "
+        "attempt int, requested_at timestamp, status int, body string"
+    )
+    log = spark.createDataFrame(rows, schema)
+    assert [(r["pagina"], r["position"], r["ano"]) for r in resp.extract_expense_responses(log).collect()] == [(1, 0, "2026")]
+    audit = resp.request_pagination_audit(log).first()
+    assert (audit["pages_read"], audit["records"], audit["outcome"]) == (2, 1, "complete")
+    # The page that failed is still listed, so that it can be fetched again.
+    assert [r["pagina"] for r in resp.failed_requests(log).collect()] == [3]
+    assert resp.failed_requests(log, read_only=True).collect() == []
