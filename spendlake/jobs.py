@@ -507,3 +507,33 @@ def duplicate_document_claims(spark: SparkSession, root: str) -> DataFrame:
 def document_delay_profile(spark: SparkSession, root: str) -> DataFrame:
     """Claim delays per category: rows and net by months between document and claimed month."""
     return audit.document_delay_profile(Lake(spark, root).fact())
+
+
+def spend_by_party_at_time(spark: SparkSession, root: str) -> DataFrame:
+    """Spend per party that each member held in the month of the expense."""
+    from spendlake.operators import party_history
+
+    lake = Lake(spark, root)
+    return party_history.spend_by_party_at_time(lake.fact(), lake.raw.roster, DEFAULT_LOAD_TS)
+
+
+def supplier_near_names(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier names at most two edits apart, also across tax ids."""
+    from spendlake.operators.near_names import supplier_near_names as near
+
+    return near(Lake(spark, root).fact())
+
+
+def snapshot_amount_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Amounts of each category compared between successive snapshots of a period."""
+    from spendlake.operators.amount_shifts import snapshot_amount_shifts as shifts
+
+    raw = RawTables(spark, root)
+    return shifts(raw.expenses, raw.manifest, DEFAULT_LOAD_TS)
+
+
+def member_spending_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a member's level of spending changed lastingly."""
+    from spendlake.operators.spending_breaks import member_spending_breaks as breaks
+
+    return breaks(Lake(spark, root).fact())

@@ -19,7 +19,7 @@ from spendlake.schemas import EXPENSE_KEY, MONEY_COLUMNS
 from spendlake.sources.snapshots import expense_snapshot_list
 
 
-def _pairs(snapshots: DataFrame, scope: list[str]) -> DataFrame:
+def snapshot_pairs(snapshots: DataFrame, scope: list[str]) -> DataFrame:
     """(scope, dt_carga, previous_dt_carga) for every snapshot but the oldest of its scope."""
     w = Window.partitionBy(*scope).orderBy("dt_carga")
     return (
@@ -35,10 +35,10 @@ def _changed(a: Column, b: Column) -> Column:
 
 def roster_changes(roster_raw: DataFrame, load_ts: datetime) -> DataFrame:
     """Members who joined, left, or changed party or state between consecutive roster snapshots."""
-    typed = _typed_roster_by_snapshot(roster_raw, load_ts)
+    typed = typed_roster_by_snapshot(roster_raw, load_ts)
     cleaned = keep_first(typed, ["dt_carga", "id_deputado"]).where(F.col("id_deputado").isNotNull())
     members = cleaned.select("dt_carga", "id_deputado", "nome_deputado", "sigla_partido", "sigla_uf")
-    pairs = _pairs(roster_raw.select("dt_carga").distinct(), [])
+    pairs = snapshot_pairs(roster_raw.select("dt_carga").distinct(), [])
     later = members.join(pairs, "dt_carga").select(
         "dt_carga", "previous_dt_carga", "id_deputado",
         *[F.col(c).alias(f"new_{c}") for c in ("nome_deputado", "sigla_partido", "sigla_uf")],
@@ -64,7 +64,7 @@ def roster_changes(roster_raw: DataFrame, load_ts: datetime) -> DataFrame:
     )
 
 
-def _typed_roster_by_snapshot(roster_raw: DataFrame, load_ts: datetime) -> DataFrame:
+def typed_roster_by_snapshot(roster_raw: DataFrame, load_ts: datetime) -> DataFrame:
     """Typed member records of every roster snapshot, keeping ``dt_carga``."""
     from spendlake.operators.cleanse import conform
     from spendlake.schemas import MEMBER_RENAMES, MEMBER_TYPES
@@ -82,7 +82,7 @@ def expense_snapshot_changes(expense_raw: DataFrame, manifest: DataFrame, load_t
     """
     scope = ["ano_ref", "mes_ref"]
     snapshots = expense_snapshot_list(manifest)
-    pairs = _pairs(snapshots, scope)
+    pairs = snapshot_pairs(snapshots, scope)
     rows = expense_raw.join(snapshots, [*scope, "dt_carga"], "left_semi")
     typed = typed_expenses(rows, load_ts, keep=["ano_ref", "mes_ref", "dt_carga", "arrival"])
     deduped = keep_last(typed, [*scope, "dt_carga", *EXPENSE_KEY]).select(
