@@ -18,7 +18,6 @@ chance, that one is counted and falls out later.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -47,15 +46,16 @@ CHUNKS = "lang string, chunk string, last boolean"
 COUNTS = "lang string, words int, phrase string, a bigint"
 
 
-def _words(texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     """All words of the texts in lower case, with the number of the text and of the piece that each is in."""
-    data = LOWER[np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)]
+    whole = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(texts)], pa.int32()), texts), "\n")[0]
+    data = LOWER[np.frombuffer(whole.as_buffer(), np.uint8)]
     kind = CLASSES[data]
     inside = np.concatenate(([False], kind == WORD, [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     piece = np.searchsorted(np.flatnonzero(kind == BREAK), starts)
-    text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    text = np.searchsorted(np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + 1), starts, side="right")
     offsets = np.concatenate(([0], np.cumsum(ends - starts))).astype(np.int32)
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[kind == WORD]))
     return words, text, piece
@@ -69,20 +69,44 @@ def _joined(words: pa.StringArray, starts: np.ndarray, ends: np.ndarray) -> pa.S
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), words.take(pa.array(places))), " ")
 
 
-def _slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """The batch in parts of about ``BATCH_BYTES`` of text; a longer text is a part of its own."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy())
-    cuts = np.unique(np.concatenate(([0], np.flatnonzero(np.diff(sizes // BATCH_BYTES)) + 1, [batch.num_rows])))
-    for begin, end in zip(cuts[:-1], cuts[1:]):
-        part = batch.slice(begin, end - begin)
-        yield part, pc.fill_null(part[column].cast(pa.binary()), b"").to_pylist()
+def _portions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """The rows in portions of about ``BATCH_BYTES`` of text, whatever the batches; a longer text is not split."""
+
+    def portion() -> tuple[pa.RecordBatch, pa.Array]:
+        rows = pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+        return rows, pc.fill_null(rows[column], "")
+
+    held, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy().astype(np.int64))
+        cuts = np.unique(np.concatenate(([0], np.flatnonzero(np.diff(ends // BATCH_BYTES)) + 1, [batch.num_rows])))
+        for begin, end in zip(cuts[:-1], cuts[1:]):
+            held.append(batch.slice(begin, end - begin))
+            size += int(ends[end - 1]) - (int(ends[begin - 1]) if begin else 0)
+            if size >= BATCH_BYTES:
+                yield portion()
+                held, size = [], 0
+    if held:
+        yield portion()
+
+
+def _word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A hash of each word, the same in every batch: its bytes as the coefficients of a polynomial, modulo 2**64."""
+    known = words.dictionary_encode()
+    _, offsets, data = known.dictionary.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[: len(known.dictionary) + 1]
+    sizes = np.diff(offsets)
+    powers = np.cumprod(np.full(int(sizes.max()), 0x9E3779B97F4A7C15, np.uint64))
+    places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], sizes)
+    values = (np.frombuffer(data, np.uint8)[: offsets[-1]].astype(np.uint64) + np.uint64(1)) * powers[places]
+    hashes = np.add.reduceat(values, offsets[:-1])
+    hashes ^= hashes >> np.uint64(31)
+    return hashes[known.indices.to_numpy()]
 
 
 def _window_hashes(words: pa.StringArray, size: int) -> np.ndarray:
     """A hash of the ``size`` words from each word on; the last ones, which lack words, mean nothing."""
-    known = words.dictionary_encode()
-    distinct = np.array([zlib.crc32(w) for w in known.dictionary.cast(pa.binary()).to_pylist()], np.uint64)
-    single = distinct[known.indices.to_numpy()]
+    single = _word_hashes(words)
     window = np.zeros(len(words), np.uint64)
     for place in range(size):
         window = (window + np.roll(single, -place)) * np.uint64(0x9E3779B97F4A7C15)
@@ -91,21 +115,20 @@ def _window_hashes(words: pa.StringArray, size: int) -> np.ndarray:
 
 def parse(batches: Iterator[pa.RecordBatch], overlap: int) -> Iterator[pa.RecordBatch]:
     """Chunks of the texts (lang, text); ``last`` marks those that no chunk of their piece follows."""
-    for batch in batches:
-        for part, texts in _slices(batch, "text"):
-            words, text, piece = _words(texts)
-            if not len(words):
-                continue
-            triggers = (_window_hashes(words, overlap) >> np.uint64(32)) % np.uint64(TRIGGER) == 0
-            inside = np.zeros(len(words), bool)  # the whole window lies in one piece
-            inside[: len(words) - overlap + 1] = piece[: len(words) - overlap + 1] == piece[overlap - 1 :]
-            begins = np.concatenate(([True], piece[1:] != piece[:-1]))
-            starts = np.flatnonzero(begins | (inside & triggers))
-            following = np.concatenate((starts[1:], [len(words)]))
-            last = np.concatenate((begins[starts[1:]], [True]))
-            chunks = _joined(words, starts, np.where(last, following, following + overlap))
-            lang = part["lang"].take(pa.array(text[starts]))
-            yield pa.RecordBatch.from_arrays([lang, chunks, pa.array(last)], ["lang", "chunk", "last"])
+    for part, texts in _portions(batches, "text"):
+        words, text, piece = _words(texts)
+        if not len(words):
+            continue
+        triggers = (_window_hashes(words, overlap) >> np.uint64(32)) % np.uint64(TRIGGER) == 0
+        inside = np.zeros(len(words), bool)  # the whole window lies in one piece
+        inside[: len(words) - overlap + 1] = piece[: len(words) - overlap + 1] == piece[overlap - 1 :]
+        begins = np.concatenate(([True], piece[1:] != piece[:-1]))
+        starts = np.flatnonzero(begins | (inside & triggers))
+        following = np.concatenate((starts[1:], [len(words)]))
+        last = np.concatenate((begins[starts[1:]], [True]))
+        chunks = _joined(words, starts, np.where(last, following, following + overlap))
+        lang = part["lang"].take(pa.array(text[starts]))
+        yield pa.RecordBatch.from_arrays([lang, chunks, pa.array(last)], ["lang", "chunk", "last"])
 
 
 def count_phrases(batches: Iterator[pa.RecordBatch], size: int, overlap: int, bitmap: np.ndarray | None) -> Iterator[pa.RecordBatch]:
@@ -116,34 +139,33 @@ def count_phrases(batches: Iterator[pa.RecordBatch], size: int, overlap: int, bi
     are not in it. Together with single words, the empty phrase is counted:
     once for every word.
     """
-    for batch in batches:
-        for part, texts in _slices(batch, "chunk"):
-            words, chunk, _ = _words(texts)
-            if not len(words):
-                continue
-            ends = np.searchsorted(chunk, np.arange(len(texts)), side="right")
-            shared = np.where(part["last"].to_numpy(zero_copy_only=False), 0, overlap)
-            place = np.arange(len(words))
-            counted = (place < (ends - shared)[chunk]) & (place + size <= ends[chunk])
-            if bitmap is not None:
-                frequent = _in_bitmap(bitmap, _window_hashes(words, size - 1))
-                counted &= frequent & np.roll(frequent, -1)
-            at = np.flatnonzero(counted)
-            if not len(at):
-                continue
-            times = part["times"].to_numpy()[chunk[at]]
-            langs = part["lang"].dictionary_encode()
-            lang = langs.indices.to_numpy()[chunk[at]]
-            if size == 1:
-                total = np.bincount(lang, times, len(langs.dictionary)).astype(np.int64)
-                yield _counts(langs.dictionary, 0, pa.array([""] * len(total)), total)
-            known = words.dictionary_encode()
-            word = known.indices.to_numpy().astype(np.int64)
-            phrase = lang.astype(np.int64)  # the number of each phrase, of more words in every step
-            for step in range(size):
-                _, first, phrase = np.unique(phrase * len(known.dictionary) + word[at + step], return_index=True, return_inverse=True)
-            sums = np.bincount(phrase, times).astype(np.int64)
-            yield _counts(langs.dictionary.take(pa.array(lang[first])), size, _joined(words, at[first], at[first] + size), sums)
+    for part, texts in _portions(batches, "chunk"):
+        words, chunk, _ = _words(texts)
+        if not len(words):
+            continue
+        ends = np.searchsorted(chunk, np.arange(len(texts)), side="right")
+        shared = np.where(part["last"].to_numpy(zero_copy_only=False), 0, overlap)
+        place = np.arange(len(words))
+        counted = (place < (ends - shared)[chunk]) & (place + size <= ends[chunk])
+        if bitmap is not None:
+            frequent = _in_bitmap(bitmap, _window_hashes(words, size - 1))
+            counted &= frequent & np.roll(frequent, -1)
+        at = np.flatnonzero(counted)
+        if not len(at):
+            continue
+        times = part["times"].to_numpy()[chunk[at]]
+        langs = part["lang"].dictionary_encode()
+        lang = langs.indices.to_numpy()[chunk[at]]
+        if size == 1:
+            total = np.bincount(lang, times, len(langs.dictionary)).astype(np.int64)
+            yield _counts(langs.dictionary, 0, pa.array([""] * len(total)), total)
+        known = words.dictionary_encode()
+        word = known.indices.to_numpy().astype(np.int64)
+        phrase = lang.astype(np.int64)  # the number of each phrase, of more words in every step
+        for step in range(size):
+            _, first, phrase = np.unique(phrase * len(known.dictionary) + word[at + step], return_index=True, return_inverse=True)
+        sums = np.bincount(phrase, times).astype(np.int64)
+        yield _counts(langs.dictionary.take(pa.array(lang[first])), size, _joined(words, at[first], at[first] + size), sums)
 
 
 def _counts(lang: pa.Array, size: int, phrase: pa.Array, a: np.ndarray) -> pa.RecordBatch:
@@ -159,11 +181,10 @@ def _in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def _bitmap_cells(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The bits of phrases of ``size`` words, as cells of 64."""
-    for batch in batches:
-        for _, texts in _slices(batch, "phrase"):
-            bit = _window_hashes(_words(texts)[0], size)[::size] >> np.uint64(64 - BITMAP_BITS)
-            cells = pa.array((bit >> np.uint64(6)).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([cells, pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))], ["cell", "bits"])
+    for _, texts in _portions(batches, "phrase"):
+        bit = _window_hashes(_words(texts)[0], size)[::size] >> np.uint64(64 - BITMAP_BITS)
+        cells = pa.array((bit >> np.uint64(6)).astype(np.int64))
+        yield pa.RecordBatch.from_arrays([cells, pa.array((np.uint64(1) << (bit & np.uint64(63))).view(np.int64))], ["cell", "bits"])
 
 
 def _bitmap(phrases: DataFrame, size: int) -> np.ndarray:
