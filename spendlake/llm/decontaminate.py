@@ -208,6 +208,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, block_chars: int = 20_000_
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no passage of the benchmark; rows without a doc_id stay."""
-    return docs.join(find_leaks(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 5) -> DataFrame:
+    """The documents that hold no passage of the benchmark; rows without a doc_id stay.
+
+    Fewer than ``least_words`` agreeing words are no sign of a copied passage:
+    an item of one common word would take every document with that word.
+    """
+    copied = find_leaks(docs, benchmark).where(F.col("matched_words") >= least_words)
+    return docs.join(copied.select("doc_id").distinct(), "doc_id", "left_anti")

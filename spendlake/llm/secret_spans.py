@@ -28,17 +28,41 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-"
 LOG_ODDS = math.log(1e6)  # secrets are rare, so a token must be a million times likelier as random
 
 
+def _compounds(words: Column) -> Column:
+    """Ordinary strings of several words, as in paths, links and names in source code; each three words give one."""
+    starts = F.filter(F.sequence(F.lit(0), F.size(words)), lambda at: (at % 3 == 0) & (at + 2 < F.size(words)))
+
+    def spelled(at: Column) -> Column:
+        one, two, three = (F.get(words, at + n) for n in range(3))
+        date = F.concat(F.lit("/20"), F.lpad((at % 30).cast("string"), 2, "0"), F.lit("/"), F.lpad((at % 12 + 1).cast("string"), 2, "0"), F.lit("/"))
+        ways = F.array(
+            F.concat_ws("/", one, two, three),
+            F.concat(date, F.concat_ws("-", one, two, three)),
+            F.concat(F.lower(one), F.initcap(two), F.initcap(three)),
+            F.concat(F.initcap(one), F.initcap(two), F.initcap(three)),
+            F.concat_ws("_", one, two, three),
+            F.upper(F.concat_ws("_", one, two, three)),
+        )
+        return F.get(ways, (at / 3).cast("int") % 6)
+
+    return F.transform(starts, spelled)
+
+
 def labelled_strings(docs: DataFrame, rows: int = 2000) -> DataFrame:
-    """Samples (string, is_random) to learn from: ordinary words of the corpus and random strings.
+    """Samples (string, is_random) to learn from: ordinary strings of the corpus and random ones.
 
-    The words come from ``rows`` documents picked by hash. The random strings
-    are digests of the same documents' ids in the three usual spellings:
-    hexadecimal, base 64 and capitals with digits.
+    The ordinary ones are words of ``rows`` documents picked by hash, alone and
+    put together as paths, links and names in source code are. The random
+    strings are digests of the same documents' ids in the three usual
+    spellings: hexadecimal, base 64 and capitals with digits.
     """
     picked = docs.select("doc_id", F.xxhash64("doc_id").alias("order")).orderBy("order", "doc_id").limit(rows)
     texts = docs.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id").select("doc_id", "text")
     plain = F.regexp_replace(F.regexp_replace("text", ASSIGN, " "), f"{HEX}|{ACCESS}", " ")
-    words = texts.select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z][A-Za-z0-9_-]{5,}"), F.lit(0))).alias("string"))
+    long = F.regexp_extract_all(plain, F.lit("[A-Za-z][A-Za-z0-9_-]{5,}"), F.lit(0))
+    short = F.regexp_extract_all(plain, F.lit("[A-Za-z]{2,15}"), F.lit(0))
+    found = texts.select(long.alias("long"), short.alias("short"))
+    words = found.select(F.explode(F.concat("long", _compounds(F.col("short")))).alias("string"))
     digest = F.sha2(F.col("doc_id").cast("string"), 256)
     spelled = F.array(digest, F.base64(F.unhex(digest)), F.upper(F.translate(F.base64(F.unhex(digest)), "+/=", "")))
     return words.select("string", F.lit(False).alias("is_random")).union(
