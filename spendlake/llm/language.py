@@ -8,9 +8,11 @@ point at a phrase in the labelled text, over the number of letters,
 estimates the cross entropy, and the language with the lowest estimate wins.
 
 Letters are lower-cased; every run of other characters counts as one space.
-Texts are read whole, in segments of ``SEGMENT`` symbols (a phrase ends at
-a segment's end), so thousands of segments step through the automata
-together as numpy arrays and a very long text costs no more per letter.
+Texts are read whole, in segments of ``SEGMENT`` symbols, so thousands of
+segments step through the automata together as numpy arrays and a very long
+text costs no more per letter. A phrase runs on over a segment's end: the
+start of each segment is read again from where the one before it stopped,
+up to the point where both readings agree.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENT = 256
+STRIDE = 32  # symbols between the points where two readings of a segment are compared
 SYMBOLS = 64  # 0 separates words, 1-47 frequent letters, 48-62 the rest by code point, 63 pads segments
 FREQUENT, SHARED, PAD = 47, 15, SYMBOLS - 1
 SLICE_CHARS = 4_000_000
@@ -36,9 +39,10 @@ class LanguageModel:
     """Automata of all languages in one transition table.
 
     ``steps[state * SYMBOLS + symbol]`` is the next state times ``SYMBOLS``;
-    where the phrase cannot go on it is ``-1 - next``, with the state that
-    starts the next phrase with this symbol. ``letters`` are the different
-    letters of the labelled texts, in lower case.
+    where a phrase begins with this symbol it is ``-1 - next``. In a start
+    state no phrase is open, so there every symbol begins one; a symbol that
+    the labelled text lacks is a phrase of its own and leads back there.
+    ``letters`` are the different letters of the labelled texts, in lower case.
     """
 
     languages: list[str]
@@ -111,6 +115,7 @@ def train(labelled: list[tuple[str, str]], letters: int = 40_000) -> LanguageMod
         for state, out in enumerate(moves):
             table[state, list(out)] = list(out.values())
         first = np.where(table[0] < 0, 0, table[0])
+        table[0] = -1
         table = np.where(table < 0, -1 - (first + base) * SYMBOLS, (table + base) * SYMBOLS)
         table[:, PAD] = (np.arange(len(moves)) + base) * SYMBOLS
         tables.append(table.astype(np.int32))
@@ -127,7 +132,7 @@ def phrase_counts(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, n
     lengths = np.array([len(t) + 1 for t in texts])
     codes = np.frombuffer("".join(t + "\n" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     found = model.symbol_of[codes]
-    keep = (found != 0) | (np.concatenate(([1], found[:-1])) != 0)
+    keep = (found != 0) | (np.concatenate(([0], found[:-1])) != 0)  # no text begins with a separator
     owner = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)[keep]
     found = found[keep]
     symbols = np.bincount(owner, minlength=len(texts))
@@ -138,19 +143,50 @@ def phrase_counts(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, n
     rows = np.full(int(first[-1]) * SEGMENT, PAD, np.uint8)
     rows[np.arange(len(found)) + (first[:-1] * SEGMENT - begins)[owner]] = found
     columns = np.ascontiguousarray(rows.reshape(-1, SEGMENT).T)
-    state = np.repeat(model.starts[:, None], columns.shape[1], axis=1)
-    phrases = np.ones(state.shape, np.int32)  # the phrase still open at a segment's end
-    for column in columns:
-        state += column
-        state = model.steps.take(state)
-        broken = state < 0
-        phrases += broken
-        state ^= state >> 31  # -1 - next becomes next
+    phrases = _phrases_per_segment(columns, first[:-1], model)
     owner_of_segment = np.repeat(np.arange(len(texts)), segments)
     totals = np.stack([np.bincount(owner_of_segment, weights=p, minlength=len(texts)) for p in phrases], axis=1)
     return totals, symbols, letters
 
 
+def _read(columns: np.ndarray, state: np.ndarray, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """The states after some columns of symbols, and how many phrases began on the way."""
+    begun = np.zeros(state.shape, np.int32)
+    for column in columns:
+        state = model.steps.take(state + column)
+        begun += state < 0
+        state ^= state >> 31  # -1 - next becomes next
+    return state, begun
+
+
+def _phrases_per_segment(columns: np.ndarray, first: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Phrases that begin in each segment, by language; ``first`` are the segments that begin a text."""
+    state = np.repeat(model.starts[:, None], columns.shape[1], axis=1)
+    shape, strides = state.shape, range(0, SEGMENT, STRIDE)
+    reached, begun = [], []
+    for at in strides:
+        state, count = _read(columns[at : at + STRIDE], state, model)
+        reached.append(state.ravel())
+        begun.append(count.ravel())
+    # Every segment was read as if no phrase were open before it. Those that continue a text are read again from the
+    # state before them until both readings meet; where they never do, the next segment's beginning changed as well.
+    continues = np.ones(shape[1] + 1, bool)
+    continues[first] = continues[-1] = False
+    lanes = np.flatnonzero(np.tile(continues[:-1], shape[0]))
+    state = reached[-1][lanes - 1]
+    while lanes.size:
+        for i, at in enumerate(strides):
+            state, count = _read(columns[at : at + STRIDE, lanes % shape[1]], state, model)
+            differs = state != reached[i][lanes]
+            reached[i][lanes], begun[i][lanes] = state, count
+            lanes, state = lanes[differs], state[differs]
+            if not lanes.size:
+                break
+        follows = continues[lanes % shape[1] + 1]
+        lanes, state = lanes[follows] + 1, state[follows]
+    return sum(begun).reshape(shape)
+
+
 def _slices(texts: list[str]) -> Iterator[list[str]]:
     part, size = [], 0
     for text in texts:
