@@ -5,6 +5,9 @@ reads the stored output of the previous one, so any stage can be skipped
 or re-run on its own, and a stopped run resumes where it left off: a stage
 records a completion marker only after its writes have committed, and a
 resumed run skips the stages whose markers match the run's parameters.
+Snapshots that were still being extracted when the first attempt copied them
+are taken from the source once more, and only their periods go through the
+finished stages again.
 
 Stages:
 
@@ -39,8 +42,9 @@ import hashlib
 import json
 import time
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from itertools import takewhile
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +88,7 @@ class Refresh:
     staging_database: str | None = None
     max_pages: int | None = None
     markers: dict = field(default_factory=dict)
+    catches_up: bool = False  # a run for the periods that a stopped run had copied unfinished
 
     @property
     def run_id(self) -> str:
@@ -92,6 +97,8 @@ class Refresh:
             "load_ts": self.load_ts.isoformat(),
             "periods": None if self.periods is None else [list(p) for p in sort_periods(as_period(*p) for p in self.periods)],
         }
+        if self.catches_up:
+            spec["catches_up"] = True
         return hashlib.sha256(json.dumps(spec, sort_keys=True).encode()).hexdigest()[:16]
 
     def path(self, *parts: str) -> str:
@@ -198,6 +205,17 @@ def run_bronze(
     # Rows copied from raw tables carry their fields already; ``record`` holds the
     # API's full JSON only for extracted rows.
     roster = roster.select("arrival", *MEMBER_RAW_FIELDS, F.lit(None).cast("string").alias("record"), "dt_carga")
+    write_records(roster, cfg.path("bronze", "deputados"), ["dt_carga"])
+    extract.write_manifest(
+        manifest.where(F.col("entity") == ROSTER_ENTITY).select(*extract.MANIFEST_COLUMNS), manifest_root
+    )
+    _copy_expenses(cfg, expense_raw, manifest, periods)
+
+
+def _copy_expenses(cfg: Refresh, expense_raw: DataFrame, manifest: DataFrame, periods: Sequence[Period]) -> None:
+    """Store each period's newest expense snapshot, and its manifest rows once the records are in place."""
+    from spendlake.plans import extract
+
     rows = newest_expense_rows(expense_raw, manifest, periods).select(
         "shard",
         "arrival",
@@ -210,12 +228,9 @@ def run_bronze(
         "mes_ref",
         "dt_carga",
     )
-    write_records(roster, cfg.path("bronze", "deputados"), ["dt_carga"])
     write_records(rows, cfg.path("bronze", "despesas"), ["ano_ref", "mes_ref", "dt_carga"])
-    listed = manifest.where(
-        ((F.col("entity") == EXPENSES_ENTITY) & period_filter(periods)) | (F.col("entity") == ROSTER_ENTITY)
-    )
-    extract.write_manifest(listed.select(*extract.MANIFEST_COLUMNS), manifest_root)
+    listed = manifest.where((F.col("entity") == EXPENSES_ENTITY) & period_filter(periods))
+    extract.write_manifest(listed.select(*extract.MANIFEST_COLUMNS), cfg.path("bronze", "manifest"))
 
 
 def bronze_tables(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -229,6 +244,63 @@ def bronze_tables(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFra
     return roster, expenses, manifest
 
 
+# --- snapshots copied before their extraction had finished -------------------------------
+
+AGAIN_SCHEMA = "ano_ref int, mes_ref int, stages int"
+
+
+def _catch_up_run(spark: SparkSession, cfg: Refresh) -> tuple[Refresh, int] | None:
+    """The run for periods extracted again, and how many stages it repeats; None if there is none."""
+    try:
+        rows = spark.read.schema(AGAIN_SCHEMA).parquet(cfg.path("_state", f"run={cfg.run_id}", "again")).collect()
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+        return None
+    periods = sort_periods(as_period(r["ano_ref"], r["mes_ref"]) for r in rows)
+    return replace(cfg, periods=periods, catches_up=True), max((r["stages"] for r in rows), default=0)
+
+
+def unfinished_periods(manifest: DataFrame) -> DataFrame:
+    """Periods (ano_ref, mes_ref) whose newest expense snapshot has a task that never finished."""
+    tasks = manifest.where((F.col("entity") == EXPENSES_ENTITY) & F.col("ano_ref").isNotNull() & F.col("mes_ref").isNotNull())
+    open_tasks = F.count_if(F.col("finished_at").isNull())
+    snapshots = tasks.groupBy("ano_ref", "mes_ref", "dt_carga").agg(open_tasks.alias("_open"))
+    newest = snapshots.groupBy("ano_ref", "mes_ref").agg(F.max_by("_open", "dt_carga").alias("_open"))
+    return newest.where(F.col("_open") > 0).drop("_open")
+
+
+def _extract_again(spark: SparkSession, cfg: Refresh, expense_raw: DataFrame, manifest: DataFrame) -> None:
+    """Repeat the finished stages of a stopped run for the periods that it copied unfinished."""
+    run = _catch_up_run(spark, cfg)
+    if run is None:
+        copied = spark.read.parquet(cfg.path("bronze", "manifest"))
+        if cfg.periods is not None:
+            copied = copied.where(period_filter([as_period(*p) for p in cfg.periods]))
+        finished = sum(1 for _ in takewhile(lambda stage: stage_done(spark, cfg, stage), STAGES))
+        again = unfinished_periods(copied).withColumn("stages", F.lit(finished))
+        again.coalesce(1).write.mode("overwrite").parquet(cfg.path("_state", f"run={cfg.run_id}", "again"))
+        run = _catch_up_run(spark, cfg)
+    catch_up, stages = run
+    if not catch_up.periods:
+        return
+    if not stage_done(spark, catch_up, "bronze"):
+        _copy_expenses(catch_up, expense_raw, manifest, catch_up.periods)
+        _mark(spark, catch_up, "bronze")
+    refresh_periods(spark, catch_up, stages=STAGES[1:stages])
+
+
+def _by_period(spark: SparkSession, cfg: Refresh, *parts: str) -> DataFrame:
+    """A table that the run stored per period; periods extracted again count as they were the second time."""
+    place = lambda run: run.path(*(part.format(run=f"run={run.run_id}") for part in parts))
+    stored = spark.read.parquet(place(cfg))
+    run = _catch_up_run(spark, cfg)
+    if run is None or not run[0].periods or not stage_done(spark, run[0], "silver"):
+        return stored
+    renewed = F.coalesce(period_filter(run[0].periods, *PERIOD), F.lit(False))
+    return stored.where(~renewed).unionByName(spark.read.parquet(place(run[0])).where(renewed))
+
+
 # --- silver ----------------------------------------------------------------------------
 
 def run_silver(spark: SparkSession, cfg: Refresh) -> None:
@@ -323,7 +395,7 @@ def enforce_member_gate(spark: SparkSession, cfg: Refresh) -> None:
 
 def refresh_report(spark: SparkSession, cfg: Refresh) -> DataFrame:
     """Per requested period: newest snapshot, candidate rows, failed error rules, loaded."""
-    gate = spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "despesas"))
+    gate = _by_period(spark, cfg, "_state", "{run}", "gate", "despesas")
     members = spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "gate", "deputados"))
     member_failed = quality.failed_error_rules(members).agg(F.collect_set("rule").alias("_member_rules"))
     failed = (
@@ -331,7 +403,7 @@ def refresh_report(spark: SparkSession, cfg: Refresh) -> DataFrame:
         .groupBy(*PERIOD)
         .agg(F.collect_set("rule").alias("_rules"))
     )
-    periods = spark.read.parquet(cfg.path("_state", f"run={cfg.run_id}", "periods"))
+    periods = _by_period(spark, cfg, "_state", "{run}", "periods")
     base = gate.select(*PERIOD).distinct()
     out = join_null_safe(join_null_safe(base, periods, PERIOD, "left"), failed, PERIOD, "left").join(
         F.broadcast(member_failed), how="left_outer", on=F.lit(True)
@@ -374,13 +446,13 @@ def bring_up_to_date(spark: SparkSession, cfg: Refresh, roster_raw: DataFrame, e
     before = spark.read.parquet(cfg.path("_state", run, "before")).select(*PERIOD, F.col("rows").alias("rows_before"))
     after = _fact_totals(spark, cfg).withColumnRenamed("rows", "rows_after")
 
-    gate = spark.read.parquet(cfg.path("_state", run, "gate", "despesas"))
+    gate = _by_period(spark, cfg, "_state", "{run}", "gate", "despesas")
     place = lambda rules: F.array_position(F.lit(["exists", *dict.fromkeys(rules)]), F.col("rule"))
     error = (F.col("severity") == quality.ERROR) & ~F.col("passed")
     first = gate.groupBy(*PERIOD).agg(F.min_by("rule", F.when(error, place(quality.EXPENSE_RULES))).alias("_rule"))
     members = spark.read.parquet(cfg.path("_state", run, "gate", "deputados"))
     member_rule = members.agg(F.min_by("rule", F.when(error, place(quality.MEMBER_RULES)))).first()[0]
-    aside = spark.read.parquet(cfg.path("quarantine", "despesas", run)).groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("quarantined_rows"))
+    aside = _by_period(spark, cfg, "quarantine", "despesas", "{run}").groupBy(*PERIOD).agg(F.count(F.lit(1)).alias("quarantined_rows"))
     for part in (aside, before, after):
         first = join_null_safe(first, part, PERIOD, "left")
     count = lambda name: F.coalesce(name, F.lit(0)).cast("bigint").alias(name)
@@ -409,11 +481,15 @@ def refresh_periods(
 
     A stage already completed for the same parameters is skipped; a stage
     not listed in ``stages`` is skipped and later stages read what it last
-    stored.
+    stored. Where a stopped run is resumed with its source tables, snapshots
+    that it copied before their extraction had finished are copied again first.
     """
     wanted = [s for s in STAGES if s in set(stages)]
+    finished = [s for s in wanted if stage_done(spark, cfg, s)]
+    if "bronze" in finished and len(finished) < len(wanted) and expense_raw is not None:
+        _extract_again(spark, cfg, expense_raw, manifest)
     for stage in wanted:
-        if stage_done(spark, cfg, stage):
+        if stage in finished:
             continue
         if stage == "bronze":
             run_bronze(spark, cfg, roster_raw, expense_raw, manifest, responses)
