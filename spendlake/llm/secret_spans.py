@@ -181,7 +181,22 @@ def span_digests(docs: DataFrame, weights: list[float]) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, weights: list[float], mask: str = "[secret]") -> DataFrame:
-    """The documents with every secret string in their text replaced by ``mask``; all rows and columns stay."""
-    longest_first = F.reverse(F.sort_array(F.array_distinct(F.transform("_spans", lambda s: F.struct(F.length(s["match"]), s["match"].alias("match"))))))
-    cleaned = F.aggregate(longest_first, F.col("text"), lambda text, s: F.replace(text, s["match"], F.lit(mask)))
-    return _with_spans(docs, weights).withColumn("text", F.coalesce(cleaned, F.col("text"))).select(docs.columns)
+    """The documents with every secret span in their text replaced by ``mask``; all rows and columns stay.
+
+    Spans that overlap are masked as one, so no part of either stays readable.
+    """
+    text = F.col("text")
+
+    def masked(done: Column, span: Column) -> Column:
+        start, end = span["start"].cast("int"), span["end"].cast("int")
+        between = F.substring(text, done["at"] + 1, start - done["at"])
+        apart = start >= done["at"]
+        return F.struct(
+            F.when(apart, F.concat(done["text"], between, F.lit(mask))).otherwise(done["text"]).alias("text"),
+            F.greatest(done["at"], end).alias("at"),
+        )
+
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+    cleaned = F.when(F.col("_spans").isNotNull(), F.aggregate("_spans", nothing, masked, rest)).otherwise(text)
+    return _with_spans(docs, weights).withColumn("text", cleaned).select(docs.columns)

@@ -35,3 +35,12 @@ def test_a_short_benchmark_item_takes_no_document(spark):
     benchmark = spark.createDataFrame([(1, "river"), (2, "Who built the old stone bridge?")], "item_id long, text string")
     assert {r["doc_id"] for r in decontaminate.find_leaks(docs, benchmark).collect()} == {1, 2}
     assert {r["doc_id"] for r in decontaminate.without_leaks(docs, benchmark).collect()} == {1, 3}
+
+
+def test_overlapping_secrets_are_masked_as_one(spark):
+    key, digits = "AKIAQWERTYUIOP", "0123456789abcdef0123456789abcdef"
+    texts = [f"é {key}{digits} end", f"{digits}", f"{digits}-a-{digits} ", "nothing here", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = [-1.0] * (len(secret_spans.learn_pair_weights(secret_spans.labelled_strings(docs))))
+    found = [r["text"] for r in secret_spans.redact_secrets(docs, weights).orderBy("doc_id").collect()]
+    assert found == ["é [secret] end", "[secret]", "[secret]-a-[secret] ", "nothing here", "", None]
