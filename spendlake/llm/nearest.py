@@ -9,9 +9,11 @@ then ranked by their exact inner product in double precision.
 Inner products become distances by one more coordinate that gives every
 vector the same length. The planes are fitted on a bounded sample; every
 vector is put into a leaf of every tree. The queries go to the executors in
-blocks, with the leaves that each one reached, and every task compares its
-own vectors leaf by leaf with the queries there. So vectors are never
-shuffled and no leaf is too large: only the best of each task move on.
+blocks, with one bit for each leaf that they reached, and every task compares
+its own vectors leaf by leaf with the queries there. So vectors are never
+shuffled and no leaf is too large: only the best of each task move on. One
+block is ranked and let go before the next, so the driver's memory does not
+grow with the number of queries.
 """
 
 from __future__ import annotations
@@ -19,13 +21,18 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlake.llm.storage import stored
+
 FOUND = "query_id long, vec_id long, score double"
+QUERIES = "vec_id long, vector binary, leaves binary"
 PAIRS = 65_536
 
 
@@ -122,11 +129,15 @@ def _best(rows: tuple[np.ndarray, np.ndarray, np.ndarray], k: int) -> tuple[np.n
 
 @dataclass
 class QueryBlock:
-    """Queries with the leaves that they reached, listed by leaf."""
+    """Queries with the leaves that they reached: a bit for each leaf, with those of one leaf side by side."""
 
     ids: np.ndarray
     vectors: np.ndarray
-    at_leaf: list[np.ndarray]
+    reached: np.ndarray
+
+    def at_leaf(self, leaf: int) -> np.ndarray:
+        """Places of the queries that reached a leaf."""
+        return np.flatnonzero(self.reached[:, leaf >> 3] & (128 >> (leaf & 7)))
 
 
 def rank_leaves(forest: Forest, block: QueryBlock, ids: np.ndarray, vectors: np.ndarray, best, k: int):
@@ -157,7 +168,7 @@ def rank_leaves(forest: Forest, block: QueryBlock, ids: np.ndarray, vectors: np.
         order = np.argsort(leaves[:, tree], kind="stable")
         cuts = np.flatnonzero(np.diff(leaves[order, tree])) + 1
         for rows in np.split(order, cuts):
-            at_leaf = block.at_leaf[leaves[rows[0], tree]]
+            at_leaf = block.at_leaf(int(leaves[rows[0], tree]))
             step = max(PAIRS // len(rows), 1)
             for start in range(0, len(at_leaf), step):
                 queries = at_leaf[start : start + step]
@@ -225,17 +236,21 @@ def nearest_vectors(
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [forest.value.search(q, share) for q in _matrix(batch.column("embedding"))] if len(batch) else []
+            matrix = _matrix(batch.column("embedding")) if len(batch) else []
+            leaves = np.zeros((len(batch), len(forest.value.leaf_share)), bool)
+            for row, query in enumerate(matrix):
+                leaves[row, forest.value.search(query, share)] = True
+            packed = [bits.tobytes() for bits in np.packbits(leaves, axis=1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("vec_id"), batch.column("embedding"), pa.array(found, pa.list_(pa.int32()))],
-                names=["vec_id", "embedding", "leaves"],
+                [batch.column("vec_id"), pa.array([v.tobytes() for v in matrix], pa.binary()), pa.array(packed, pa.binary())],
+                names=["vec_id", "vector", "leaves"],
             )
 
-    queries = (
-        rows.where("is_query").select("vec_id", "embedding").mapInArrow(reach, "vec_id long, embedding array<double>, leaves array<int>")
-    )
-    found = None
-    for block in _query_blocks(queries, len(forest.value.leaf_share), block_queries):
+    # Stored, as the search is the expensive part and runs in parallel only here.
+    queries = stored(rows.where("is_query").select("vec_id", "embedding").mapInArrow(reach, QUERIES), "queries")
+    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = []
+    for block in _query_blocks(queries, block_queries):
         shared = spark.sparkContext.broadcast(block)
 
         def rank(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -249,35 +264,27 @@ def nearest_vectors(
                 [pa.array(shared.value.ids[best[0]]), pa.array(best[1]), pa.array(best[2])], names=["query_id", "vec_id", "score"]
             )
 
-        part = rows.select("vec_id", "embedding").mapInArrow(rank, FOUND)
-        found = part if found is None else found.union(part)
-    if found is None:
-        return spark.createDataFrame([], schema)
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-        .withColumn("rank", F.row_number().over(by_score))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+        ranked = (
+            rows.select("vec_id", "embedding").mapInArrow(rank, FOUND)
+            .groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(by_score))
+            .where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score")
+        )
+        found.append(stored(ranked, "nearest"))
+        shared.destroy()
+    forest.destroy()
+    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
 
 
-def _query_blocks(queries: DataFrame, leaves: int, size: int) -> Iterator[QueryBlock]:
+def _query_blocks(queries: DataFrame, size: int) -> Iterator[QueryBlock]:
     """The queries in blocks of bounded size, one at a time on the driver."""
 
     def block(rows: list) -> QueryBlock:
+        joined = lambda name, dtype: np.frombuffer(b"".join(r[name] for r in rows), dtype).reshape(len(rows), -1)
         ids = np.array([r["vec_id"] for r in rows])
-        reached = np.concatenate([np.array(r["leaves"], np.int64) for r in rows])
-        query = np.repeat(np.arange(len(rows)), [len(r["leaves"]) for r in rows])
-        order = np.argsort(reached, kind="stable")
-        cuts = np.searchsorted(reached[order], np.arange(1, leaves))
-        return QueryBlock(ids, np.array([r["embedding"] for r in rows]), np.split(query[order], cuts))
-
-    rows = []
-    for row in queries.toLocalIterator():
-        rows.append(row)
-        if len(rows) == size:
-            yield block(rows)
-            rows = []
-    if rows:
+        return QueryBlock(ids, joined("vector", np.float64), np.asfortranarray(joined("leaves", np.uint8)))
+
+    found = queries.toLocalIterator()
+    while rows := list(islice(found, size)):
         yield block(rows)
