@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.operators.reports import DISALLOWED, GROSS, NET, TOTAL
+from spendlake.session import run_folder
 
 # Filters of the dashboard, with the columns that each one fixes.
 CUBE_DIMENSIONS = {
@@ -18,6 +19,7 @@ CUBE_DIMENSIONS = {
     "tipo_despesa": ["tipo_despesa"],
 }
 CUBE_COLUMNS = [column for columns in CUBE_DIMENSIONS.values() for column in columns]
+ROWS_PER_TASK = 100_000
 
 
 def dashboard_cube(fact: DataFrame, members: DataFrame) -> DataFrame:
@@ -28,43 +30,57 @@ def dashboard_cube(fact: DataFrame, members: DataFrame) -> DataFrame:
     members have a null party and state. The grand total (empty ``nivel``)
     is there even for an empty fact.
 
-    The fact is read once. Each of its groups gives a row for the amounts,
-    one for its member and one for its supplier; these are made distinct
-    before and after the 16 combinations, so that the last step only counts
-    rows, whatever the size of a group.
+    The fact is read once, into its totals by month, category, member and
+    supplier. These are dealt by member and by supplier, so that the same task
+    sees all combinations of one of them and can count it once in each. Tasks
+    get a bounded number of rows, however large the fact.
     """
+    spark = fact.sparkSession
     amounts = [GROSS, NET, DISALLOWED]
     fine = fact.groupBy("ano", "mes", "tipo_despesa", F.col("id_deputado").alias("_member"), "cnpj_cpf_fornecedor").agg(
         *[F.sum(a).alias(a) for a in amounts], F.count(F.lit(1)).alias("_rows")
     )
     attributes = members.select(F.col("id_deputado").alias("_id"), "sigla_partido", "sigla_uf")
-    fine = fine.join(attributes, F.col("_member") == F.col("_id"), "left")
+    fine = fine.join(attributes, F.col("_member") == F.col("_id"), "left").drop("_id")
+    path = run_folder(spark, "cube")
+    fine.write.parquet(path)
+    fine = spark.read.schema(fine.schema).parquet(path)
 
-    kinds = fine.withColumn("_kind", F.explode(F.array(F.lit("amounts"), F.lit("member"), F.lit("supplier"))))
-    who = F.when(F.col("_kind") == "member", F.col("_member").cast("string")).when(
-        F.col("_kind") == "supplier", F.col("cnpj_cpf_fornecedor")
-    )
-    measures = [*amounts, "_rows"]
-    distinct = kinds.groupBy(*CUBE_COLUMNS, "_kind", who.alias("_who")).agg(
-        *[F.sum(F.when(F.col("_kind") == "amounts", F.col(m))).alias(m) for m in measures]
-    )
     subsets = [chosen for size in range(5) for chosen in combinations(CUBE_DIMENSIONS, size)]
-    sets = [[c for name in chosen for c in CUBE_DIMENSIONS[name]] + ["_kind", "_who"] for chosen in subsets]
+    fixed = {",".join(chosen): [c for name in chosen for c in CUBE_DIMENSIONS[name]] for chosen in subsets}
     level = F.concat_ws(",", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in CUBE_DIMENSIONS])
-    levels = distinct.groupingSets([[F.col(c) for c in s] for s in sets], *CUBE_COLUMNS, "_kind", "_who").agg(
+    measures = [*amounts, "_rows"]
+    cells = fine.groupBy(*CUBE_COLUMNS).agg(*[F.sum(m).alias(m) for m in measures])
+    totals = cells.groupingSets([[F.col(c) for c in columns] for columns in fixed.values()], *CUBE_COLUMNS).agg(
         level.alias("nivel"), *[F.sum(m).alias(m) for m in measures]
     )
-    grand_total = fact.sparkSession.range(1).select(F.lit("").alias("nivel"))
+
+    who = {"_members": F.col("_member").cast("string"), "_suppliers": F.col("cnpj_cpf_fornecedor")}
+    kinds = F.array(*[F.struct(F.lit(kind).alias("_kind"), name.alias("_who")) for kind, name in who.items()])
+    tasks = max(-(-fine.count() // ROWS_PER_TASK), 1)
+    dealt = fine.select(*CUBE_COLUMNS, F.inline(kinds)).where(F.col("_who").isNotNull()).repartition(tasks, "_kind", "_who")
+    types = dict(fine.dtypes)
+    levels = F.array(
+        *[
+            F.struct(F.lit(nivel).alias("nivel"), *[(F.col(c) if c in columns else F.lit(None).cast(types[c])).alias(c) for c in CUBE_COLUMNS])
+            for nivel, columns in fixed.items()
+        ]
+    )
+    seen = dealt.select("_kind", "_who", F.inline(levels)).distinct()
+    counts = seen.groupBy("nivel", *CUBE_COLUMNS).agg(*[F.count_if(F.col("_kind") == kind).alias(kind) for kind in who])
+
+    grand_total = spark.range(1).select(F.lit("").alias("nivel"))
     return (
-        levels.unionByName(grand_total, allowMissingColumns=True)
+        totals.unionByName(counts, allowMissingColumns=True)
+        .unionByName(grand_total, allowMissingColumns=True)
         .groupBy("nivel", *CUBE_COLUMNS)
         .agg(
             F.sum(GROSS).cast(TOTAL).alias("total_valor_documento"),
             F.sum(NET).cast(TOTAL).alias("total_valor_liquido"),
             F.sum(DISALLOWED).cast(TOTAL).alias("total_valor_glosa"),
             F.coalesce(F.sum("_rows"), F.lit(0)).alias("quantidade_despesas"),
-            F.count_if((F.col("_kind") == "member") & F.col("_who").isNotNull()).alias("quantidade_deputados"),
-            F.count_if((F.col("_kind") == "supplier") & F.col("_who").isNotNull()).alias("quantidade_fornecedores"),
+            F.coalesce(F.sum("_members"), F.lit(0)).alias("quantidade_deputados"),
+            F.coalesce(F.sum("_suppliers"), F.lit(0)).alias("quantidade_fornecedores"),
         )
     )
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from spendlake import jobs
-from spendlake.operators import amount_shifts, near_names, party_history, spending_breaks
+from spendlake.operators import amount_shifts, dashboard, near_names, party_history, spending_breaks
 from spendlake.plans import report_tables
 from spendlake.plans.silver import with_silver_sql
 
@@ -33,6 +33,11 @@ def test_party_follows_the_month_of_the_expense(spark):
     assert found == {"B": (3, 2, 1), None: (52, 3, 2), "C": (8, 1, 1)}
 
 
+def test_dashboard_cube_is_the_same_from_many_small_tasks(spark, raw_root, duck, monkeypatch):
+    monkeypatch.setattr(dashboard, "ROWS_PER_TASK", 500)
+    assert_matches_sql(jobs.dashboard_cube(spark, raw_root), duck, with_silver_sql(dashboard.DASHBOARD_CUBE_SQL))
+
+
 def test_near_names_match_sql(spark, raw_root, duck):
     assert_matches_sql(jobs.supplier_near_names(spark, raw_root), duck, with_silver_sql(near_names.SUPPLIER_NEAR_NAMES_SQL))
 
