@@ -41,6 +41,17 @@ def test_array_files_keep_arrival_order_and_rewrite_replaces(spark, scratch, one
     assert again.where(F.col("dt_carga") != newest).count() == others
 
 
+def test_compressed_arrays_read_back_without_moving_records(spark, scratch, one_period):
+    root = f"{scratch}/arrays"
+    bronze.write_json_array_snapshots(one_period, root, EXPENSE_RAW_FIELDS, compression="gzip")
+    files = glob.glob(f"{root}/ano_ref=2024/mes_ref=3/dt_carga=*/*")
+    assert len(files) == one_period.select("dt_carga").distinct().count() and all(f.endswith(".gz") for f in files)
+    back = bronze.read_json_array_snapshots(spark, root, EXPENSE_RAW_FIELDS)
+    assert "SortMergeJoin" not in back._jdf.queryExecution().sparkPlan().toString()
+    expected = one_period.orderBy("dt_carga", "arrival").select("dt_carga", *EXPENSE_RAW_FIELDS).collect()
+    assert back.orderBy("dt_carga", "position").select("dt_carga", *EXPENSE_RAW_FIELDS).collect() == expected
+
+
 def test_truncated_file_fails_the_read(spark, scratch, one_period):
     root = f"{scratch}/arrays"
     bronze.write_json_array_snapshots(one_period, root, EXPENSE_RAW_FIELDS)
