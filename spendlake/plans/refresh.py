@@ -159,7 +159,7 @@ def _load_changed(spark: SparkSession, cfg: Refresh, load, database: str, table:
     if held and spark.catalog.tableExists(catalog.qualified(database, table)):
         periods = [p for p, version in current.items() if version > held.get(p, 0)]
     members, expenses = stored_silver(spark, cfg)
-    load(members, expenses, database, periods=periods)
+    load(members, expenses, database, periods=periods, by_period=True)
     _log_versions(spark, cfg, layer, current)
 
 
@@ -228,7 +228,7 @@ def _copy_expenses(cfg: Refresh, expense_raw: DataFrame, manifest: DataFrame, pe
         "mes_ref",
         "dt_carga",
     )
-    write_records(rows, cfg.path("bronze", "despesas"), ["ano_ref", "mes_ref", "dt_carga"])
+    write_records(rows, cfg.path("bronze", "despesas"), ["ano_ref", "mes_ref", "dt_carga"], shuffled=False)
     listed = manifest.where((F.col("entity") == EXPENSES_ENTITY) & period_filter(periods))
     extract.write_manifest(listed.select(*extract.MANIFEST_COLUMNS), cfg.path("bronze", "manifest"))
 

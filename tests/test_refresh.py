@@ -35,6 +35,18 @@ def test_refresh_report_and_tables(spark, duck, raw_root, scratch):
     assert spark.table("t_refresh.vw_kpis_gerais").first()["quantidade_despesas"] == len(expected.collect())
 
 
+def test_stored_periods_are_loaded_as_they_lie(spark, raw_root, scratch, monkeypatch):
+    raw = jobs.RawTables(spark, raw_root)
+    cfg = _cfg(spark, scratch, "t_refresh_lie", [(2023, 9), (2023, 10)])
+    again = lambda *_: pytest.fail("stored rows were shuffled by period once more")
+    monkeypatch.setattr(refresh.catalog, "clustered", again)
+    refresh.refresh_periods(spark, cfg, raw.roster, raw.expenses, raw.manifest)
+    silver = spark.read.parquet(cfg.path("silver", "despesas"))
+    assert silver.count() == spark.table("t_refresh_lie.fato_despesas").count() == spark.table("t_refresh_lie_staging.despesas").count() > 0
+    bronze = spark.read.json(cfg.path("bronze", "despesas"))
+    assert all(f.endswith(".json.gz") for f in bronze.inputFiles())
+
+
 def test_failed_period_leaves_silver_alone_and_rerun_is_idempotent(spark, raw_root, scratch):
     raw = jobs.RawTables(spark, raw_root)
     bad = (2023, 8)  # its newest snapshot carries a null category
