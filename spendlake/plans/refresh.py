@@ -6,8 +6,8 @@ or re-run on its own, and a stopped run resumes where it left off: a stage
 records a completion marker only after its writes have committed, and a
 resumed run skips the stages whose markers match the run's parameters.
 Snapshots that were still being extracted when the first attempt copied them
-are taken from the source once more, and only their periods go through the
-finished stages again.
+are taken from the source once more, and only periods whose records have
+changed since go through the finished stages again.
 
 Stages:
 
@@ -63,6 +63,7 @@ from spendlake.sources.snapshots import (
     as_period,
     join_null_safe,
     newest_expense_rows,
+    newest_expense_snapshots,
     period_filter,
     sort_periods,
 )
@@ -249,16 +250,31 @@ def bronze_tables(spark: SparkSession, cfg: Refresh) -> tuple[DataFrame, DataFra
 AGAIN_SCHEMA = "ano_ref int, mes_ref int, stages int"
 
 
-def _catch_up_run(spark: SparkSession, cfg: Refresh) -> tuple[Refresh, int] | None:
-    """The run for periods extracted again, and how many stages it repeats; None if there is none."""
+def _copied_again(spark: SparkSession, cfg: Refresh) -> dict[Period, int] | None:
+    """Periods to copy once more, with the number of stages to repeat; None before they are listed."""
     try:
         rows = spark.read.schema(AGAIN_SCHEMA).parquet(cfg.path("_state", f"run={cfg.run_id}", "again")).collect()
     except AnalysisException as err:
         if not is_missing_path(err):
             raise
         return None
-    periods = sort_periods(as_period(r["ano_ref"], r["mes_ref"]) for r in rows)
-    return replace(cfg, periods=periods, catches_up=True), max((r["stages"] for r in rows), default=0)
+    return {as_period(r["ano_ref"], r["mes_ref"]): r["stages"] for r in rows}
+
+
+def _catch_up_run(cfg: Refresh, again: dict[Period, int] | None) -> Refresh:
+    """The run for the periods whose records had changed when they were copied again."""
+    return replace(cfg, periods=sort_periods(p for p, stages in (again or {}).items() if stages), catches_up=True)
+
+
+def _contents(expenses: DataFrame, manifest: DataFrame, periods: Sequence[Period]) -> dict[Period, tuple]:
+    """Per period: day, size and checksum of its newest snapshot."""
+    fields = ["arrival", *EXPENSE_RAW_FIELDS]
+    record = F.xxhash64(*fields, *[F.col(f).isNull() for f in fields])  # a null alone leaves a hash as it is
+    sums = newest_expense_rows(expenses, manifest, periods).groupBy("ano_ref", "mes_ref").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(record.cast("decimal(38,0)")).alias("_sum")
+    )
+    found = newest_expense_snapshots(manifest, periods).join(sums, ["ano_ref", "mes_ref"], "left")
+    return {as_period(r["ano_ref"], r["mes_ref"]): (r["dt_carga"], r["_rows"], r["_sum"]) for r in found.collect()}
 
 
 def unfinished_periods(manifest: DataFrame) -> DataFrame:
@@ -271,34 +287,44 @@ def unfinished_periods(manifest: DataFrame) -> DataFrame:
 
 
 def _extract_again(spark: SparkSession, cfg: Refresh, expense_raw: DataFrame, manifest: DataFrame) -> None:
-    """Repeat the finished stages of a stopped run for the periods that it copied unfinished."""
-    run = _catch_up_run(spark, cfg)
-    if run is None:
+    """Copy the periods again that a stopped run had copied unfinished.
+
+    The finished stages are repeated for those whose records have changed since.
+    """
+    from spendlake.plans import extract
+
+    again = _copied_again(spark, cfg)
+    if again is None:
         copied = spark.read.parquet(cfg.path("bronze", "manifest"))
         if cfg.periods is not None:
             copied = copied.where(period_filter([as_period(*p) for p in cfg.periods]))
         finished = sum(1 for _ in takewhile(lambda stage: stage_done(spark, cfg, stage), STAGES))
-        again = unfinished_periods(copied).withColumn("stages", F.lit(finished))
-        again.coalesce(1).write.mode("overwrite").parquet(cfg.path("_state", f"run={cfg.run_id}", "again"))
-        run = _catch_up_run(spark, cfg)
-    catch_up, stages = run
-    if not catch_up.periods:
+        again = dict.fromkeys((as_period(*r) for r in unfinished_periods(copied).collect()), 0)
+        if again:
+            held = _contents(extract.read_expense_bronze(spark, cfg.path("bronze", "despesas")), copied, list(again))
+            now = _contents(expense_raw, manifest, list(again))
+            again = {p: finished if held.get(p) != now.get(p) else 0 for p in again}
+        rows = spark.createDataFrame([(*p, stages) for p, stages in again.items()], AGAIN_SCHEMA)
+        rows.coalesce(1).write.mode("overwrite").parquet(cfg.path("_state", f"run={cfg.run_id}", "again"))
+    if not again:
         return
+    catch_up = _catch_up_run(cfg, again)
     if not stage_done(spark, catch_up, "bronze"):
-        _copy_expenses(catch_up, expense_raw, manifest, catch_up.periods)
+        _copy_expenses(catch_up, expense_raw, manifest, list(again))
         _mark(spark, catch_up, "bronze")
-    refresh_periods(spark, catch_up, stages=STAGES[1:stages])
+    if catch_up.periods:
+        refresh_periods(spark, catch_up, stages=STAGES[1 : max(again.values())])
 
 
 def _by_period(spark: SparkSession, cfg: Refresh, *parts: str) -> DataFrame:
-    """A table that the run stored per period; periods extracted again count as they were the second time."""
+    """A table that the run stored per period; periods that had changed count as they were the second time."""
     place = lambda run: run.path(*(part.format(run=f"run={run.run_id}") for part in parts))
     stored = spark.read.parquet(place(cfg))
-    run = _catch_up_run(spark, cfg)
-    if run is None or not run[0].periods or not stage_done(spark, run[0], "silver"):
+    run = _catch_up_run(cfg, _copied_again(spark, cfg))
+    if not run.periods or not stage_done(spark, run, "silver"):
         return stored
-    renewed = F.coalesce(period_filter(run[0].periods, *PERIOD), F.lit(False))
-    return stored.where(~renewed).unionByName(spark.read.parquet(place(run[0])).where(renewed))
+    renewed = F.coalesce(period_filter(run.periods, *PERIOD), F.lit(False))
+    return stored.where(~renewed).unionByName(spark.read.parquet(place(run)).where(renewed))
 
 
 # --- silver ----------------------------------------------------------------------------

@@ -63,6 +63,19 @@ def test_unfinished_snapshot_is_extracted_again(spark, finished, straight, scrat
     assert_same_rows(refresh.refresh_periods(spark, cfg, *finished).collect(), report)
 
 
+def test_finished_stages_stay_where_a_snapshot_copied_again_is_the_same(spark, finished, straight, scratch, monkeypatch):
+    roster, expenses, manifest = finished
+    cfg = _cfg(scratch, "t_restart_same")
+    still_open = manifest.withColumn("finished_at", F.lit(None).cast("timestamp"))
+    refresh.refresh_periods(spark, cfg, roster, expenses, still_open, stages=refresh.STAGES[:2])
+    before = [_bronze_files(spark, cfg, p) for p in PERIODS]
+    monkeypatch.setattr(refresh, "run_silver", lambda *_: pytest.fail("a finished stage was done again"))
+    assert_same_rows(refresh.refresh_periods(spark, cfg, *finished).collect(), straight[0])
+    assert all(not old & _bronze_files(spark, cfg, p) for old, p in zip(before, PERIODS))
+    for table, expected in zip(_tables(spark, cfg), straight[1]):
+        assert_same_rows(table.collect(), expected)
+
+
 def test_stop_inside_the_silver_write(spark, finished, straight, scratch, monkeypatch):
     cfg = _cfg(scratch, "t_restart_write")
     write = refresh.lake.write_silver_expenses
