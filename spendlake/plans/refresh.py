@@ -400,8 +400,8 @@ def adopt_silver(spark: SparkSession, cfg: Refresh, members: DataFrame, expenses
         spark.read.schema(df.schema).parquet(cfg.path("silver", name)) for name, df in (("deputados", members), ("despesas", expenses))
     ]
     staging = cfg.staging_database or cfg.database
-    catalog.load_staging(*stored, staging)
-    catalog.build_gold(*stored, cfg.database)
+    catalog.load_staging(*stored, staging, by_period=True)
+    catalog.build_gold(*stored, cfg.database, by_period=True)
     catalog.publish_views(spark, cfg.database)
     periods = [as_period(r[0], r[1]) for r in stored[1].select(*PERIOD).distinct().collect()]
     version = time.time_ns()

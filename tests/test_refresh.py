@@ -47,6 +47,14 @@ def test_stored_periods_are_loaded_as_they_lie(spark, raw_root, scratch, monkeyp
     assert all(f.endswith(".json.gz") for f in bronze.inputFiles())
 
 
+def test_adopted_periods_are_loaded_as_they_lie(spark, raw_root, scratch, monkeypatch):
+    lake = jobs.Lake(spark, raw_root)
+    cfg = _cfg(spark, scratch, "t_refresh_adopt")
+    monkeypatch.setattr(refresh.catalog, "clustered", lambda *_: pytest.fail("stored rows were shuffled by period once more"))
+    refresh.adopt_silver(spark, cfg, lake.members(), lake.expenses())
+    assert_same_rows(spark.table("t_refresh_adopt.fato_despesas").select(*FACT_COLUMNS).collect(), lake.fact().collect())
+
+
 def test_failed_period_leaves_silver_alone_and_rerun_is_idempotent(spark, raw_root, scratch):
     raw = jobs.RawTables(spark, raw_root)
     bad = (2023, 8)  # its newest snapshot carries a null category
