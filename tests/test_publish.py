@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from spendlake import jobs
 from spendlake.sources.publish import MissingLayerError, publish_layers
 
 
@@ -41,3 +42,10 @@ def test_copy_keeps_paths_and_never_deletes(spark, scratch):
 def test_missing_layer_is_an_error(spark, scratch):
     with pytest.raises(MissingLayerError):
         publish_layers(spark, {"bronze": f"{scratch}/absent"}, f"{scratch}/store").collect()
+
+
+def test_published_arrays_are_compressed(spark, raw_root):
+    paths = [r["relative_path"] for r in jobs.publish_layers(spark, raw_root).where("layer = 'bronze'").collect()]
+    arrays = [p for p in paths if p.startswith("despesas/") and not p.endswith(("_SUCCESS", ".crc"))]
+    snapshots = jobs.RawTables(spark, raw_root).expenses.select("ano_ref", "mes_ref", "dt_carga").distinct().count()
+    assert len(arrays) == snapshots and all(p.endswith(".gz") for p in arrays)
