@@ -73,18 +73,23 @@ def file_layout(fact: DataFrame) -> DataFrame:
 
 
 def _packed(fact: DataFrame, layout: DataFrame, rows_per_file: int) -> DataFrame:
-    """The fact with the rows of each future file in one task, sorted by member."""
+    """The fact with each future file in a task of its own, sorted by member."""
+    # A period never gets more files than it had.
+    room = F.greatest(F.lit(rows_per_file), F.ceil(F.col("rows") / F.col("files")))
+    periods = layout.select(*PERIOD, room.alias("_room"), F.ceil(F.col("rows") / room).alias("_files"))
+    # Files are numbered through all periods; hashed to tasks, several large ones would meet in one.
+    earlier = Window.orderBy(*PERIOD).rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce(F.sum("_files").over(earlier), F.lit(0)).alias("_first")
+    files = periods.agg(F.sum("_files")).first()[0]
     sizes = fact.groupBy(*PERIOD, "id_deputado").agg(F.count(F.lit(1)).alias("_size"))
     by_member = Window.partitionBy(*PERIOD).orderBy("id_deputado").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_start", F.coalesce(F.sum("_size").over(by_member), F.lit(0)))
-    # A period never gets more files than it had.
-    room = F.greatest(F.lit(rows_per_file), F.ceil(F.col("rows") / F.col("files"))).alias("_room")
-    sizes = join_null_safe(sizes, layout.select(*PERIOD, room), PERIOD)
+    sizes = join_null_safe(sizes, periods.select(*PERIOD, "_room", first), PERIOD)
     placed = join_null_safe(fact, sizes, [*PERIOD, "id_deputado"])
     share = F.when(F.col("_size") > F.col("_room"), F.pmod(F.xxhash64(*fact.columns), F.col("_size"))).otherwise(0)
-    file = F.floor((F.col("_start") + share) / F.col("_room"))
-    dealt = placed.withColumn("_file", file).repartition(*PERIOD, "_file")
-    return dealt.sortWithinPartitions(*PERIOD, "_file", "id_deputado").select(fact.columns)
+    file = F.col("_first") + F.floor((F.col("_start") + share) / F.col("_room"))
+    dealt = placed.repartitionById(files, file.cast("int"))
+    return dealt.sortWithinPartitions(*PERIOD, "id_deputado").select(fact.columns)
 
 
 def compact_fact(spark: SparkSession, root: str, schema, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

@@ -1,6 +1,7 @@
 """Packing a scattered fact: what moves, what stays, and what a stop leaves behind."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spendlake.plans import compact
 
@@ -34,6 +35,19 @@ def test_packing_keeps_every_row_and_a_second_run_writes_nothing(spark, scratch)
     assert {(r[1], r["files_after"]) for r in again} == {(r[1], r["files_after"]) for r in report}
 
 
+def test_each_packed_file_has_a_task_of_its_own(spark, scratch):
+    # 24 periods of 100 rows, ten members each; files of 50 rows hold five members.
+    fact = spark.range(2400).selectExpr(
+        "id % 10 id_deputado", "cast(id as decimal(18,2)) valor_liquido", "string(id) note",
+        "2024 + id div 1200 ano_referencia", "id div 100 % 12 + 1 mes_referencia")
+    compact.write_version(fact.repartition(3), scratch)
+    stored = compact.read_version(spark, scratch, fact.schema)
+    packed = compact._packed(stored, compact.file_layout(stored), 50)
+    assert [r["count"] for r in packed.groupBy(F.spark_partition_id()).count().collect()] == [50] * 48
+    report = compact.compact_fact(spark, scratch, fact.schema, rows_per_file=50).collect()
+    assert [(r["rows"], r["files_after"], r["split_members"]) for r in report] == [(100, 2, 0)] * 24
+
+
 def test_a_stop_before_the_switch_loses_no_row(spark, scratch, monkeypatch):
     fact = small_fact(spark)
     compact.write_version(fact.repartition(6), scratch)
